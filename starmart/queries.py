@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart import schemas
 from starmart.plans import catalog_quality as cq
+from starmart.plans import constraints, refresh, star, star_reports, warehouse
 from starmart.plans import listening as ls
-from starmart.plans import star, star_reports
+from starmart.sources import json_load
 from starmart.sources.tables import listen_events, read_table, song_catalog
 
 
@@ -229,3 +231,72 @@ REFERENCE_SQL = {
     "near_miss_matches": cq.NEAR_MISS_MATCHES_SQL,
     "double_loaded_plays": cq.DOUBLE_LOADED_PLAYS_SQL,
 }
+
+
+# loading, validation and refresh ----------------------------------------------
+
+def _song_files(spark, folder):
+    return read_table(spark, folder, "song_files")
+
+
+def _log_lines(spark, folder):
+    return read_table(spark, folder, "log_lines")
+
+
+def _log_paths(spark, folder):
+    return json_load.log_paths_list(read_table(spark, folder, "log_paths"))
+
+
+def load_song_files(spark, folder):
+    """Strictly load the raw song files and write them as staging_songs."""
+    db = warehouse.new_database(spark, "load_song_files")
+    staged = json_load.load_song_files(_song_files(spark, folder))
+    return warehouse.write_table(staged, db, schemas.STAGING_SONGS)
+
+
+def load_log_files(spark, folder):
+    """Strictly load the raw log lines and write them as staging_logs."""
+    paths = _log_paths(spark, folder)
+    db = warehouse.new_database(spark, "load_log_files")
+    staged = json_load.load_log_files(_log_lines(spark, folder), paths)
+    return warehouse.write_table(staged, db, schemas.STAGING_LOGS)
+
+
+def validate_song_files(spark, folder):
+    """Quarantine of the song files a strict load would reject."""
+    db = warehouse.new_database(spark, "validate_song_files")
+    rejects = json_load.validate_song_files(_song_files(spark, folder))
+    return warehouse.write_frame(rejects, db, "song_file_rejects")
+
+
+def validate_log_files(spark, folder):
+    """Quarantine of the log lines a strict load or refresh would reject."""
+    paths = _log_paths(spark, folder)
+    db = warehouse.new_database(spark, "validate_log_files")
+    rejects = json_load.validate_log_files(_log_lines(spark, folder), paths)
+    return warehouse.write_frame(rejects, db, "log_line_rejects")
+
+
+def late_log_records(spark, folder):
+    return json_load.late_log_records(_log_lines(spark, folder), _log_paths(spark, folder))
+
+
+def check_staging_constraints(spark, folder):
+    return constraints.check_staging_constraints(_ev(spark, folder))
+
+
+def full_refresh(spark, folder):
+    """Raw files to staging and star tables in a new database; row counts."""
+    paths = _log_paths(spark, folder)
+    db = warehouse.new_database(spark, "full_refresh")
+    return refresh.full_refresh(spark, _song_files(spark, folder), _log_lines(spark, folder),
+                                paths, db)
+
+
+def refresh_from_staging(spark, folder):
+    """Staged catalog and events to star tables in a new database; row counts."""
+    db = warehouse.new_database(spark, "refresh_from_staging")
+    return refresh.refresh_from_staging(spark, _cat(spark, folder), _ev(spark, folder), db)
+
+
+REFERENCE_SQL["check_staging_constraints"] = constraints.CHECK_STAGING_CONSTRAINTS_SQL
