@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.plans import activity, approximate, session_graph
 from starmart.plans import catalog_quality as cq
 from starmart.plans import constraints, refresh, star, star_reports, warehouse
 from starmart.plans import listening as ls
@@ -189,6 +190,40 @@ def double_loaded_plays(spark, folder):
     return cq.double_loaded_plays(read_table(spark, folder, "play_history"))
 
 
+# ordered activity, session graph and estimates --------------------------------
+
+def user_level_changes(spark, folder):
+    return activity.user_level_changes(_ev(spark, folder))
+
+
+def inferred_sessions(spark, folder):
+    return activity.gap_sessions(_ev(spark, folder))
+
+
+def co_played_song_pairs(spark, folder):
+    return session_graph.co_played_song_pairs(_ev(spark, folder))
+
+
+def song_transition_rank(spark, folder):
+    return session_graph.song_transition_rank(_ev(spark, folder))
+
+
+def approx_daily_active_users(spark, folder):
+    return approximate.approx_daily_active_users(_ev(spark, folder))
+
+
+def approx_distinct_listeners_per_song(spark, folder):
+    return approximate.approx_distinct_listeners_per_song(_ev(spark, folder))
+
+
+def approx_plays_per_user_quantiles(spark, folder):
+    return approximate.approx_plays_per_user_quantiles(_ev(spark, folder))
+
+
+def approx_top_songs(spark, folder):
+    return approximate.approx_top_songs(_ev(spark, folder))
+
+
 # reference SQL (DuckDB, tables registered as views under their names) -------
 
 REFERENCE_SQL = {
@@ -230,6 +265,10 @@ REFERENCE_SQL = {
     "artist_identity_conflicts": cq.ARTIST_IDENTITY_CONFLICTS_SQL,
     "near_miss_matches": cq.NEAR_MISS_MATCHES_SQL,
     "double_loaded_plays": cq.DOUBLE_LOADED_PLAYS_SQL,
+    "user_level_changes": activity.USER_LEVEL_CHANGES_SQL,
+    "inferred_sessions": activity.GAP_SESSIONS_SQL,
+    "co_played_song_pairs": session_graph.CO_PLAYED_SONG_PAIRS_SQL,
+    "approx_top_songs": approximate.APPROX_TOP_SONGS_SQL,
 }
 
 
