@@ -16,7 +16,10 @@ from starmart.plans import activity, approximate, session_graph
 from starmart.plans import catalog_quality as cq
 from starmart.plans import constraints, refresh, star, star_reports, warehouse
 from starmart.plans import listening as ls
+from starmart.session import fresh_location
 from starmart.sources import json_load
+from starmart.streaming import jobs as streams
+from starmart.streaming import sinks
 from starmart.sources.tables import listen_events, read_table, song_catalog
 
 
@@ -224,6 +227,86 @@ def approx_top_songs(spark, folder):
     return approximate.approx_top_songs(_ev(spark, folder))
 
 
+# streaming --------------------------------------------------------------------
+# Each stream reads the delivered table as arriving Parquet files, runs until
+# everything available is processed, and returns what its sink holds.
+
+def _stream_places(spark, label):
+    base = fresh_location(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _events_stream(spark, folder):
+    return streams.event_stream(spark, folder, glob="listen_events.parquet")
+
+
+def _finish(query):
+    query.awaitTermination()
+
+
+def stream_dedupe_events(spark, folder):
+    out, ck = _stream_places(spark, "stream_dedupe_events")
+    _finish(streams.run_dedupe(_events_stream(spark, folder), out, ck, available_now=True))
+    return spark.read.parquet(out)
+
+
+def stream_daily_active_users(spark, folder):
+    out, ck = _stream_places(spark, "stream_daily_active_users")
+    _finish(streams.run_daily_active_users(_events_stream(spark, folder), out, ck,
+                                           available_now=True))
+    return sinks.read_latest_per_key(spark, out, ["day"])
+
+
+def stream_song_play_counts(spark, folder):
+    out, ck = _stream_places(spark, "stream_song_play_counts")
+    _finish(streams.run_song_play_counts(_events_stream(spark, folder), out, ck,
+                                         available_now=True))
+    return sinks.read_latest_per_key(spark, out, ["song", "artist"])
+
+
+def stream_hourly_plays(spark, folder):
+    out, ck = _stream_places(spark, "stream_hourly_plays")
+    _finish(streams.run_hourly_plays(_events_stream(spark, folder), out, ck,
+                                     available_now=True))
+    return sinks.read_latest_per_key(spark, out, ["hour_start"])
+
+
+def stream_user_sessions(spark, folder):
+    out, ck = _stream_places(spark, "stream_user_sessions")
+    _finish(streams.run_user_sessions(_events_stream(spark, folder), out, ck,
+                                      available_now=True))
+    return sinks.read_latest_snapshot(spark, out)
+
+
+def stream_fact_songplays(spark, folder):
+    out, ck = _stream_places(spark, "stream_fact_songplays")
+    _finish(streams.run_songplays(_events_stream(spark, folder), _cat(spark, folder), out, ck,
+                                  available_now=True))
+    return sinks.read_batches(spark, out).select(*schemas.SONGPLAYS.columns)
+
+
+def stream_load_log_files(spark, folder):
+    paths = _log_paths(spark, folder)
+    base = fresh_location(spark, "stream_load_log_files")
+    lines = streams.log_line_stream(spark, folder, glob="log_lines.parquet")
+    _finish(streams.run_log_load(lines, paths, f"{base}/staging_logs", f"{base}/quarantine",
+                                 f"{base}/checkpoint", available_now=True))
+    return sinks.read_batches(spark, f"{base}/staging_logs").select(
+        *schemas.STAGING_LOGS.columns)
+
+
+STREAM_SONG_PLAY_COUNTS_SQL = """
+SELECT song, artist, COUNT(*) AS play_count FROM listen_events
+WHERE artist IS NOT NULL GROUP BY song, artist
+"""
+
+STREAM_HOURLY_PLAYS_SQL = """
+SELECT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS hour_start,
+       COUNT(*) AS play_count
+FROM listen_events WHERE artist IS NOT NULL GROUP BY 1
+"""
+
+
 # reference SQL (DuckDB, tables registered as views under their names) -------
 
 REFERENCE_SQL = {
@@ -269,6 +352,11 @@ REFERENCE_SQL = {
     "inferred_sessions": activity.GAP_SESSIONS_SQL,
     "co_played_song_pairs": session_graph.CO_PLAYED_SONG_PAIRS_SQL,
     "approx_top_songs": approximate.APPROX_TOP_SONGS_SQL,
+    "stream_dedupe_events": ls.DEDUPE_EVENTS_SQL,
+    "stream_daily_active_users": ls.DAILY_ACTIVE_USERS_SQL,
+    "stream_song_play_counts": STREAM_SONG_PLAY_COUNTS_SQL,
+    "stream_hourly_plays": STREAM_HOURLY_PLAYS_SQL,
+    "stream_user_sessions": activity.GAP_SESSIONS_SQL,
 }
 
 
