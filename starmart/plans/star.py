@@ -91,7 +91,8 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 
 def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
               id_start: int = 0,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              rows_per_task: int = 2_000_000, sample_fraction: float = 0.01) -> DataFrame:
     """The fact table: one row per (play, matching catalog record).
 
     A play matches every record whose ``title`` equals its ``song`` and whose
@@ -101,7 +102,9 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
 
     With ``with_ids`` the rows are laid out by ``start_time`` and numbered
     from ``id_start``; without, the id column is left out, which is what
-    reports that only count rows want.
+    reports that only count rows want. The catalog is broadcast when it has
+    at most ``max_broadcast_rows`` rows; otherwise plays of hot (song,
+    artist) pairs are salted so one task gets about ``rows_per_task`` rows.
     """
     p = (plays(events)
          .select(epoch_ms_to_second("ts").alias("start_time"),
@@ -111,6 +114,7 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     joined = lookup_join(p, catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
                          max_broadcast_rows=max_broadcast_rows,
+                         rows_per_task=rows_per_task, sample_fraction=sample_fraction,
                          salt_columns=["start_time", "user_id", "session_id"])
     fact_cols = [c for c in SONGPLAYS.columns if c != "songplay_id"]
     fact = joined.select(*fact_cols)
