@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def _whole_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-            .option("pathGlobFilter", glob).text(root)
+    return (spark.read.format("text").option("wholetext", True)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("value").alias("body")))
 
