@@ -1,8 +1,9 @@
 """Writing tables with their physical layout into a database.
 
-Tables are managed tables of the session catalog, stored as Parquet, so a
-full refresh replaces a table through the catalog (``overwrite``) and an
-incremental load appends; no code here deletes files by path.
+Tables are managed tables of the session catalog, stored as Parquet. A full
+refresh writes each replacement under a new name and swaps it in through
+the catalog once complete, so a failed job leaves the previous table in
+place; an incremental load appends. No code here deletes files by path.
 
 Layout: a table with a sort key is range-partitioned on it and sorted within
 partitions, so its files hold disjoint, ordered key ranges and readers
@@ -50,21 +51,46 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.repartitionByRange(*spec.sort_key).sortWithinPartitions(*spec.sort_key)
 
 
+def replace_table(df: DataFrame, database: str, name: str) -> None:
+    """Replace table ``name`` with ``df`` only once ``df`` is completely written.
+
+    The rows go to a new table first; if that job fails (a bad record, a
+    lost driver), the old table is still there. Then the old table is
+    dropped and the new one renamed into its place.
+    """
+    spark = df.sparkSession
+    incoming = f"{name}__incoming_{uuid.uuid4().hex[:8]}"
+    df.write.format("parquet").saveAsTable(qualified(database, incoming))
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+    spark.sql(f"ALTER TABLE {qualified(database, incoming)} RENAME TO "
+              f"{qualified(database, name)}")
+
+
 def write_table(df: DataFrame, database: str, spec: TableSpec, mode: str = "overwrite",
                 already_laid_out: bool = False, name: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``spec`` (or ``name``) and return the stored table."""
+    """Write ``df`` as table ``spec`` (or ``name``) and return the stored table.
+
+    ``overwrite`` replaces the table through :func:`replace_table`;
+    ``append`` adds rows to it.
+    """
     out = conform(df, spec)
     if not already_laid_out:
         out = laid_out(out, spec)
     target = qualified(database, name or spec.name)
-    out.write.mode(mode).format("parquet").saveAsTable(target)
+    if mode == "overwrite":
+        replace_table(out, database, name or spec.name)
+    else:
+        out.write.mode(mode).format("parquet").saveAsTable(target)
     return df.sparkSession.table(target)
 
 
 def write_frame(df: DataFrame, database: str, name: str, mode: str = "overwrite") -> DataFrame:
     """Write a DataFrame with its own columns (quarantine and report tables)."""
     target = qualified(database, name)
-    df.write.mode(mode).format("parquet").saveAsTable(target)
+    if mode == "overwrite":
+        replace_table(df, database, name)
+    else:
+        df.write.mode(mode).format("parquet").saveAsTable(target)
     return df.sparkSession.table(target)
 
 
