@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.plans import activity, approximate, session_graph
+from starmart.plans import activity, approximate, models, session_graph
 from starmart.plans import catalog_quality as cq
 from starmart.plans import constraints, refresh, star, star_reports, warehouse
 from starmart.plans import listening as ls
@@ -227,6 +227,20 @@ def approx_top_songs(spark, folder):
     return approximate.approx_top_songs(_ev(spark, folder))
 
 
+# models -----------------------------------------------------------------------
+
+def predict_churn(spark, folder):
+    return models.predict_churn(_ev(spark, folder))
+
+
+def predict_paid_upgrade(spark, folder):
+    return models.predict_paid_upgrade(_ev(spark, folder))
+
+
+def recommend_songs(spark, folder):
+    return models.recommend_songs(_ev(spark, folder), _cat(spark, folder))
+
+
 # streaming --------------------------------------------------------------------
 # Each stream reads the delivered table as arriving Parquet files, runs until
 # everything available is processed, and returns what its sink holds.
