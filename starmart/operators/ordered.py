@@ -5,22 +5,22 @@ task, so one very active user (or a bot) becomes one huge task. Here each
 key's rows are cut into consecutive buckets of the order (by default whole
 hours of the event time):
 
-1. rows are scanned within (key, bucket) by an ordinary window;
-2. each (key, bucket) is summarised by an aggregation (its last row, its
-   total), one small row per bucket;
-3. a window over those summaries, partitioned by key, carries the state from
-   bucket to bucket (previous bucket's last row, sums of earlier buckets);
-4. the summaries meet the rows again on (key, bucket).
-
-The largest unit of work is one key's rows within one bucket, and the carry
-step handles one row per bucket. The bucket expression must be
-non-decreasing in the order (e.g. ``ts div 3_600_000`` when ordering by ts).
+1. rows are shuffled once, by (key, bucket), and scanned within each bucket
+   by an ordinary window;
+2. each (key, bucket) is summarised by an aggregation over that same
+   partitioning (no further shuffle of rows);
+3. a window over the small summaries, partitioned by key, carries state
+   from bucket to bucket;
+4. the summaries are joined back on (key, bucket); the rows are already
+   partitioned that way, so only the summaries move.
+
+The largest unit of work is one key's rows within one bucket. Keys and the
+order column must not be NULL; callers filter them. The bucket expression
+must be non-decreasing in the order (e.g. ``ts div 3_600_000`` by ts).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +32,6 @@ def ts_bucket(ts: str | Column = "ts", width_ms: int = HOUR_MS) -> Column:
     return F.call_function("div", c, F.lit(width_ms))
 
 
-def _null_safe_on(keys: list[str], other: str) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys])
-
-
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: the previous row's value.
@@ -45,40 +40,51 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     the first row of a key gets NULLs. Rows equal in ``order`` keep an
     arbitrary but consistent order among themselves.
     """
-    b = df.withColumn("_bucket", bucket)
     part = keys + ["_bucket"]
     w = Window.partitionBy(*part).orderBy(*order)
-    local = b.select(*b.columns, F.row_number().over(w).alias("_rn"),
-                     *[F.lag(v).over(w).alias(f"_lag_{v}") for v in values])
+    local = (df.withColumn("_bucket", bucket)
+             .select(*df.columns, "_bucket", F.row_number().over(w).alias("_rn"),
+                     *[F.lag(v).over(w).alias(f"_lag_{v}") for v in values]))
     # last row of every (key, bucket), then the last row of the bucket before
-    last = (b.groupBy(*part)
+    last = (local.groupBy(*part)
             .agg(F.max(F.struct(*[F.col(o) for o in order],
                                 *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_last")))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = last.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
-                        F.col("_bucket").alias("_c__bucket"),
-                        F.lag("_last").over(wb).alias("_before"))
-    joined = local.join(carry, _null_safe_on(part, "_c_"), "left")
-    out = joined.select(
+    carry = last.select(*part, F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy("_bucket")).alias("_before"))
+    joined = local.join(carry, part, "left")
+    return joined.select(
         *df.columns,
         *[F.when(F.col("_rn") == 1, F.col("_before")[f"_v_{v}"])
           .otherwise(F.col(f"_lag_{v}")).alias(prefix + v) for v in values])
-    return out
 
 
-def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                     bucket: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to this one."""
-    b = df.withColumn("_bucket", bucket)
+def with_gap_session(df: DataFrame, keys: list[str], ts: str, gap: int, bucket: Column,
+                     name: str = "session") -> DataFrame:
+    """Number each key's sessions: a new one starts after a gap above ``gap``.
+
+    Rows of a key ordered by ``ts`` belong to one session while each row is
+    at most ``gap`` after the one before. ``name`` is a session number,
+    increasing with time within the key.
+    """
     part = keys + ["_bucket"]
-    w = (Window.partitionBy(*part).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local", F.sum(value).over(w))
-    totals = b.groupBy(*part).agg(F.sum(value).alias("_total"))
-    wb = (Window.partitionBy(*keys).orderBy("_bucket")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
-                          F.col("_bucket").alias("_c__bucket"),
-                          F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset"))
-    joined = local.join(carry, _null_safe_on(part, "_c_"), "left")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+    w = Window.partitionBy(*part).orderBy(ts)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(ts).over(w)
+    local = (df.withColumn("_bucket", bucket)
+             .withColumn("_inner", F.when(prev.isNotNull() & (F.col(ts) - prev > gap), 1)
+                         .otherwise(0)))
+    local = local.withColumn("_inner_run", F.sum("_inner").over(running))
+    summary = local.groupBy(*part).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                       F.sum("_inner").alias("_inner_total"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    before = F.lag("_last").over(wb)
+    carry = (summary
+             .withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before > gap), 1)
+                         .otherwise(0))
+             .withColumn("_total", F.col("_opens") + F.col("_inner_total"))
+             .withColumn("_offset", F.coalesce(F.sum("_total").over(
+                 wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .select(*part, "_opens", "_offset"))
+    joined = local.join(carry, part, "left")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_opens")
+                                       + F.col("_inner_run")).alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.timeparts import epoch_ms_to_timestamp
-from starmart.operators.ordered import HOUR_MS, ts_bucket, with_previous, with_running_sum
+from starmart.operators.ordered import HOUR_MS, ts_bucket, with_gap_session, with_previous
 
 SESSION_GAP_MS = 1_800_000
 
@@ -64,12 +64,8 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
     Independent of the logged session id. One row per session with its
     first and last event time (milliseconds kept) and its events.
     """
-    rows = events.where(F.col("userId").isNotNull()).select("userId", "ts")
-    prev = with_previous(rows, ["userId"], ["ts"], ["ts"], ts_bucket("ts", bucket_ms))
-    flagged = prev.withColumn(
-        "_new", F.when(F.col("prev_ts").isNotNull()
-                       & (F.col("ts") - F.col("prev_ts") <= gap_ms), 0).otherwise(1))
-    numbered = with_running_sum(flagged, ["userId"], ["ts"], "_new",
+    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    numbered = with_gap_session(rows.select("userId", "ts"), ["userId"], "ts", gap_ms,
                                 ts_bucket("ts", bucket_ms), "_session")
     agg = (numbered.groupBy("userId", "_session")
            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
