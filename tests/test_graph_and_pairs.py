@@ -72,3 +72,25 @@ def test_co_played_pairs_match_sql(spark, sf):
     folder = sf_dir(sf)
     got = sg.co_played_song_pairs(listen_events(spark, folder))
     assert_same(got, duckdb_result(folder, sg.CO_PLAYED_SONG_PAIRS_SQL), ordered=True)
+
+
+def test_top_pairs_with_small_probe_matches_brute_force(spark):
+    # made-up baskets: a probe of two items forces the second counting pass
+    rows = [(b, it) for b, items in enumerate(
+        [["a", "b", "c"], ["a", "b"], ["b", "c", "d"], ["c", "d"], ["a", "d"], ["d", "e", "a"],
+         ["e", "b"], ["a", "a", "b"]]) for it in items]
+    df = spark.createDataFrame(rows, "basket int, item string")
+    from itertools import combinations
+    from collections import Counter
+    counts = Counter()
+    by_basket = {}
+    for b, it in rows:
+        by_basket.setdefault(b, set()).add(it)
+    for items in by_basket.values():
+        counts.update(combinations(sorted(items), 2))
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    from starmart.operators.pairs import top_pairs
+    for probe in (1, 2, 64):
+        got = [((r.item_a, r.item_b), r.baskets)
+               for r in top_pairs(df, ["basket"], ["item"], n=3, probe_items=probe).collect()]
+        assert got == want
