@@ -4,29 +4,35 @@ Node keys are first mapped to distinct bigint ids, so each iteration joins
 and shuffles numbers only. Edges are normalised once by their source's
 out-weight and kept partitioned by source; ranks are partitioned the same
 way, so each step joins without moving the edges again. The rank mass of
-dangling nodes (no out-edges) is spread evenly. Every iteration's ranks are
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-survives executor loss. Iteration stops when no rank moves by more than
-``tolerance`` relative to its value.
+dangling nodes (no out-edges) is spread evenly. Each iteration's ranks are
+cached, and every few iterations checkpointed to the shared checkpoint
+folder, which cuts the lineage: a lost executor costs at most a few
+iterations of recomputation. Iteration stops when no rank moves by more
+than ``tolerance`` relative to its value.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import with_surrogate_key
 from starmart.session import work_dir
 
+log = logging.getLogger(__name__)
+
 
 def pagerank(edges: DataFrame, nodes: DataFrame, keys: list[str], damping: float = 0.85,
-             tolerance: float = 1e-5, max_iterations: int = 300) -> DataFrame:
+             tolerance: float = 1e-4, max_iterations: int = 300,
+             checkpoint_every: int = 5) -> DataFrame:
     """Stationary rank of every node; ranks sum to 1.
 
     ``nodes`` holds the node key columns ``keys``; ``edges`` holds
     ``src_<k>`` and ``dst_<k>`` for each key plus a weight ``w``. With the
-    default tolerance the result is within about 0.01% of the fixed point
-    (the remaining error is at most tolerance * damping / (1 - damping)).
+    default tolerance the result is within about 0.06% of the fixed point
+    (the remaining error is about tolerance * damping / (1 - damping)).
     """
     spark = nodes.sparkSession
     work_dir(spark)  # make sure a checkpoint folder is set
@@ -39,7 +45,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, keys: list[str], damping: float
     e = (edges.join(src, [f"src_{k}" for k in keys]).join(dst, [f"dst_{k}" for k in keys])
          .groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out = e.groupBy("src").agg(F.sum("w").alias("_out"))
-    parts = spark.sparkContext.defaultParallelism
+    # the same partition count as the per-iteration aggregation, so ranks,
+    # edges and contributions line up without another shuffle
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     norm = (e.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
             .repartition(parts, "src").checkpoint())
     node_ids = (ids.select(F.col("_id").alias("src"))
@@ -49,22 +57,26 @@ def pagerank(edges: DataFrame, nodes: DataFrame, keys: list[str], damping: float
     ranks = node_ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    for i in range(1, max_iterations + 1):
         contrib = (norm.join(ranks.select("src", "rank"), "src")
                    .groupBy(F.col("dst").alias("src"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        new = (node_ids.join(contrib, "src", "left")
-               .select("src", "dangling",
-                       (F.lit(base) + F.lit(damping) * (
-                           F.coalesce("_in", F.lit(0.0)) + F.lit(dangling_mass / n)))
-                       .alias("rank"))
-               .checkpoint())
-        stats = (new.join(ranks.select("src", F.col("rank").alias("_old")), "src")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-                      F.sum(F.when(F.col("dangling"), F.col("rank")))).first())
+        new_rank = F.lit(base) + F.lit(damping) * (
+            F.coalesce("_in", F.lit(0.0)) + F.lit(dangling_mass / n))
+        step = (ranks.join(contrib, "src", "left")
+                .select("src", "dangling", new_rank.alias("rank"), F.col("rank").alias("_old"))
+                .persist())
+        stats = step.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+                         F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
+        new = step.drop("_old")
+        if i % checkpoint_every == 0:
+            new = new.checkpoint()
+            step.unpersist()
+        ranks.unpersist()
         ranks = new
         dangling_mass = stats[1] or 0.0
         if stats[0] is not None and stats[0] < tolerance:
             break
+    log.info("pagerank of %d nodes: %d iterations", n, i)
     return (ranks.join(ids.withColumnRenamed("_id", "src"), "src")
             .select(*keys, "rank"))

@@ -58,8 +58,9 @@ def test_rank_small_graph_matches_brute_force(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-def test_rank_on_event_log_matches_brute_force(spark):
-    ev = listen_events(spark, sf_dir("sf0.001"))
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_rank_on_event_log_matches_brute_force(spark, sf):
+    ev = listen_events(spark, sf_dir(sf))
     got = {(r.song, r.artist): r["rank"] for r in sg.song_transition_rank(ev).collect()}
     want = brute_force_rank(ev.toPandas())
     assert set(got) == set(want)
