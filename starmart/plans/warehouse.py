@@ -45,6 +45,48 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
                        for f in spec.schema.fields])
 
 
+def enforce(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Fail on the first row breaking a declared NOT NULL or length rule.
+
+    The checks sit inside the written columns, so they run while the table
+    is written and cost no extra pass.
+    """
+    cols = []
+    for f in spec.schema.fields:
+        c = F.col(f.name)
+        checked = None
+        if f.name in spec.not_null:
+            checked = F.when(c.isNull(), F.raise_error(
+                F.lit(f"{spec.name}.{f.name} must not be NULL")))
+        limit = spec.max_lengths.get(f.name)
+        if limit is not None:
+            cond = F.char_length(c) > limit
+            msg = F.concat(F.lit(f"{spec.name}.{f.name} longer than {limit}: "), c)
+            checked = (F.when(cond, F.raise_error(msg)) if checked is None
+                       else checked.when(cond, F.raise_error(msg)))
+        cols.append(c if checked is None else checked.otherwise(c).alias(f.name))
+    return df.select(*cols)
+
+
+def _ddl(spec: TableSpec) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+
+
+def create_tables(spark: SparkSession, database: str, specs) -> list[str]:
+    """Create each table of ``specs`` that does not exist yet; keep the others."""
+    for spec in specs:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, spec.name)} "
+                  f"({_ddl(spec)}) USING parquet")
+    return [spec.name for spec in specs]
+
+
+def drop_tables(spark: SparkSession, database: str, specs) -> list[str]:
+    """Drop each table of ``specs`` that exists; missing ones are fine."""
+    for spec in specs:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, spec.name)}")
+    return [spec.name for spec in specs]
+
+
 def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.sort_key:
         return df
@@ -70,10 +112,10 @@ def write_table(df: DataFrame, database: str, spec: TableSpec, mode: str = "over
                 already_laid_out: bool = False, name: str | None = None) -> DataFrame:
     """Write ``df`` as table ``spec`` (or ``name``) and return the stored table.
 
-    ``overwrite`` replaces the table through :func:`replace_table`;
-    ``append`` adds rows to it.
+    Declared constraints are checked while writing. ``overwrite`` replaces
+    the table through :func:`replace_table`; ``append`` adds rows to it.
     """
-    out = conform(df, spec)
+    out = enforce(conform(df, spec), spec)
     if not already_laid_out:
         out = laid_out(out, spec)
     target = qualified(database, name or spec.name)
