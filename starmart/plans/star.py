@@ -106,21 +106,26 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     at most ``max_broadcast_rows`` rows; otherwise plays of hot (song,
     artist) pairs are salted so one task gets about ``rows_per_task`` rows.
     """
-    p = (plays(events)
-         .select(epoch_ms_to_second("ts").alias("start_time"),
-                 checked_user_id().alias("user_id"),
-                 "level", F.col("sessionId").alias("session_id"), "location",
-                 F.col("userAgent").alias("user_agent"), "song", "artist"))
+    cols = [epoch_ms_to_second("ts").alias("start_time"),
+            checked_user_id().alias("user_id"),
+            "level", F.col("sessionId").alias("session_id"), "location",
+            F.col("userAgent").alias("user_agent"), "song", "artist"]
+    if with_ids:
+        # the play's position in the scan (stable on a rerun) splits groups of
+        # identical plays across range partitions of the stored layout
+        cols.append(F.monotonically_increasing_id().alias("_seq"))
+    p = plays(events).select(*cols)
     joined = lookup_join(p, catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
                          max_broadcast_rows=max_broadcast_rows,
                          rows_per_task=rows_per_task, sample_fraction=sample_fraction,
                          salt_columns=["start_time", "user_id", "session_id"])
     fact_cols = [c for c in SONGPLAYS.columns if c != "songplay_id"]
-    fact = joined.select(*fact_cols)
     if not with_ids:
-        return fact
-    return with_surrogate_key(fact, "songplay_id", fact_cols, start=id_start)
+        return joined.select(*fact_cols)
+    fact = joined.select(*fact_cols, "_seq")
+    return with_surrogate_key(fact, "songplay_id", fact_cols + ["_seq"],
+                              start=id_start).drop("_seq")
 
 
 _SEC = "make_timestamp((ts // 1000) * 1000000)"
