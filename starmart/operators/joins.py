@@ -3,9 +3,10 @@
 A lookup side is broadcast only after its row count is checked against a
 bound. Beyond that bound both sides are shuffled on the key; keys of the
 large side that are hot (estimated from a sample) are salted: their rows are
-spread over several buckets by a deterministic hash and the lookup rows of
-those keys are copied into every bucket. No row is dropped or sampled away;
-sampling only decides which keys get salted.
+spread over several buckets by their position in the input (so even
+identical rows spread) and the lookup rows of those keys are copied into
+every bucket. No row is dropped or sampled away; sampling only decides which
+keys get salted.
 """
 
 from __future__ import annotations
@@ -51,15 +52,14 @@ def hot_keys(df: DataFrame, keys: list[str], *, rows_per_task: int,
 def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                 right_keys: list[str], how: str = "left", *,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                rows_per_task: int = 2_000_000, sample_fraction: float = 0.01,
-                salt_columns: list[str] | None = None) -> DataFrame:
+                rows_per_task: int = 2_000_000, sample_fraction: float = 0.01
+                ) -> DataFrame:
     """Join ``left`` (large) to ``right`` (lookup) on equal keys.
 
     Column names of the two sides must be disjoint. NULL keys never match.
     ``how`` is ``left`` or ``inner``. The right side is broadcast when it has
     at most ``max_broadcast_rows`` rows; otherwise hot left keys are salted
-    over ``salt_columns`` (defaults to all left columns) so no task receives
-    more than about ``rows_per_task`` rows of one key.
+    so no task receives more than about ``rows_per_task`` rows of one key.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
@@ -68,11 +68,10 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
 
     hot = hot_keys(left, left_keys, rows_per_task=rows_per_task,
                    sample_fraction=sample_fraction)
-    salt_on = salt_columns or left.columns
+    position = F.monotonically_increasing_id()
     salted_left = (left.join(F.broadcast(hot), left_keys, "left")
                    .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*salt_on), F.col("_buckets"))
-                                          .cast("int")))
+                               .otherwise(F.pmod(position, F.col("_buckets")).cast("int")))
                    .drop("_buckets"))
     hot_r = hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)],
                        "_buckets")

@@ -31,8 +31,10 @@ def user_level_changes(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame
     Events are ordered by ts, then itemInSession, then level; a change is an
     event whose level differs from the one before.
     """
+    # repeated rows never change the level: keep one of each first, which
+    # also keeps a flood of copies from filling one task
     rows = (events.where(F.col("userId").isNotNull() & F.col("level").isNotNull())
-            .select("userId", "ts", "itemInSession", "level"))
+            .select("userId", "ts", "itemInSession", "level").distinct())
     prev = with_previous(rows, ["userId"], ["ts", "itemInSession", "level"], ["level"],
                          ts_bucket("ts", bucket_ms))
     changes = prev.where(F.col("prev_level").isNotNull()
@@ -64,12 +66,14 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
     Independent of the logged session id. One row per session with its
     first and last event time (milliseconds kept) and its events.
     """
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    numbered = with_gap_session(rows.select("userId", "ts"), ["userId"], "ts", gap_ms,
+    # events at the same instant share a session: count them once per instant
+    rows = (events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("_n")))
+    numbered = with_gap_session(rows, ["userId"], "ts", gap_ms,
                                 ts_bucket("ts", bucket_ms), "_session")
     agg = (numbered.groupBy("userId", "_session")
            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                F.count(F.lit(1)).alias("events")))
+                F.sum("_n").alias("events")))
     return agg.select(F.col("userId").alias("user_id"),
                       epoch_ms_to_timestamp("lo").alias("session_start"),
                       epoch_ms_to_timestamp("hi").alias("session_end"), "events")

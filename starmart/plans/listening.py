@@ -336,11 +336,13 @@ def churned_users(events: DataFrame) -> DataFrame:
     """
     cancels = (_signed_in(events).where(F.col("page") == "Cancellation Confirmation")
                .groupBy(F.col("userId").alias("c_user")).agg(F.min("ts").alias("c_ts")))
-    p = _signed_in(plays(events)).select(F.col("userId").alias("p_user"),
-                                         F.col("ts").alias("p_ts"))
+    # plays counted per (user, instant) first, so repeated rows travel once
+    p = (_signed_in(plays(events))
+         .groupBy(F.col("userId").alias("p_user"), F.col("ts").alias("p_ts"))
+         .agg(F.count(F.lit(1)).alias("_n")))
     before = (lookup_join(p, cancels, ["p_user"], ["c_user"], "inner")
               .where(F.col("p_ts") < F.col("c_ts"))
-              .groupBy("c_user").agg(F.count(F.lit(1)).alias("plays_before")))
+              .groupBy("c_user").agg(F.sum("_n").alias("plays_before")))
     return (cancels.join(before, "c_user", "left")
             .select(F.col("c_user").alias("user_id"),
                     epoch_ms_to_timestamp("c_ts").alias("cancelled_at"),

@@ -42,17 +42,28 @@ def song_transitions(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """(src_song, src_artist, dst_song, dst_artist, w): consecutive plays.
 
     Within each (user, session), plays are ordered by ts then itemInSession;
-    each play and the next form an edge, self-loops included.
+    each play and the next form an edge, self-loops included. Repeated
+    identical plays are counted first: n copies in a row are n - 1
+    self-loops, and the run is one step in the order.
     """
-    p = _session_plays(events).select("userId", "sessionId", "ts", "itemInSession",
-                                      "song", "artist")
-    prev = with_previous(p, ["userId", "sessionId"], ["ts", "itemInSession"],
+    order = ["ts", "itemInSession"]
+    p = (_session_plays(events)
+         .groupBy("userId", "sessionId", *order, "song", "artist")
+         .agg(F.count(F.lit(1)).alias("_n")))
+    prev = with_previous(p, ["userId", "sessionId"], order + ["song", "artist"],
                          ["song", "artist"], ts_bucket("ts", bucket_ms))
-    return (prev.where(F.col("prev_song").isNotNull())
-            .groupBy(F.col("prev_song").alias("src_song"),
+    steps = (prev.where(F.col("prev_song").isNotNull())
+             .select(F.col("prev_song").alias("src_song"),
                      F.col("prev_artist").alias("src_artist"),
-                     F.col("song").alias("dst_song"), F.col("artist").alias("dst_artist"))
-            .agg(F.count(F.lit(1)).alias("w")))
+                     F.col("song").alias("dst_song"), F.col("artist").alias("dst_artist"),
+                     F.lit(1).cast("bigint").alias("_w")))
+    loops = (p.where(F.col("_n") > 1)
+             .select(F.col("song").alias("src_song"), F.col("artist").alias("src_artist"),
+                     F.col("song").alias("dst_song"), F.col("artist").alias("dst_artist"),
+                     (F.col("_n") - 1).alias("_w")))
+    return (steps.unionByName(loops)
+            .groupBy("src_song", "src_artist", "dst_song", "dst_artist")
+            .agg(F.sum("_w").alias("w")))
 
 
 def song_transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:

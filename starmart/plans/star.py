@@ -118,8 +118,7 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     joined = lookup_join(p, catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
                          max_broadcast_rows=max_broadcast_rows,
-                         rows_per_task=rows_per_task, sample_fraction=sample_fraction,
-                         salt_columns=["start_time", "user_id", "session_id"])
+                         rows_per_task=rows_per_task, sample_fraction=sample_fraction)
     fact_cols = [c for c in SONGPLAYS.columns if c != "songplay_id"]
     if not with_ids:
         return joined.select(*fact_cols)
