@@ -16,10 +16,11 @@ from pyspark.sql import SparkSession
 def shared_work_dir(spark: SparkSession) -> str:
     """Return the shared folder of ``spark.checkpoint.dir``.
 
-    If the session has no such setting and runs in local mode, a private
-    temporary folder is created and registered as the checkpoint folder.
-    On a cluster a missing setting is an error, because a machine-local
-    folder is not visible to every executor.
+    A folder set with ``SparkContext.setCheckpointDir`` counts as well. If
+    neither is set and the session runs in local mode, a private temporary
+    folder is created and registered as the checkpoint folder. On a cluster
+    a missing setting is an error, because a machine-local folder is not
+    visible to every executor.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -27,10 +28,10 @@ def shared_work_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     if sc.master.startswith("local"):
-        existing = sc.getCheckpointDir()
-        if existing:
-            return existing.rstrip("/")
         path = tempfile.mkdtemp(prefix="starmart-work-")
         sc.setCheckpointDir(path)
         return path
