@@ -46,15 +46,18 @@ def user_level_changes(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame
 
 
 GAP_SESSIONS_SQL = """
-WITH o AS (
-    SELECT userId, ts,
+WITH t AS (
+    SELECT userId, ts, COUNT(*) AS n FROM listen_events
+    WHERE userId IS NOT NULL GROUP BY userId, ts),
+o AS (
+    SELECT userId, ts, n,
            CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800000
                 THEN 0 ELSE 1 END AS new_session
-    FROM listen_events WHERE userId IS NOT NULL),
-s AS (SELECT userId, ts, SUM(new_session) OVER (PARTITION BY userId ORDER BY ts
+    FROM t),
+s AS (SELECT userId, ts, n, SUM(new_session) OVER (PARTITION BY userId ORDER BY ts
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM o)
 SELECT userId AS user_id, make_timestamp(MIN(ts) * 1000) AS session_start,
-       make_timestamp(MAX(ts) * 1000) AS session_end, COUNT(*) AS events
+       make_timestamp(MAX(ts) * 1000) AS session_end, CAST(SUM(n) AS BIGINT) AS events
 FROM s GROUP BY userId, session_no
 """
 
