@@ -15,8 +15,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -24,6 +26,24 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+             if isinstance(f.dataType, T.StringType) else F.lit(8)
+             for f in df.schema.fields]
+    return reduce(lambda a, b: a + b, sizes, F.lit(16))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows totalling ``max_bytes``.
+
+    Reads at most ``max_rows + 1`` rows, so the check itself is bounded.
+    """
+    head = df.limit(max_rows + 1)
+    n, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return n <= max_rows and (size or 0) <= max_bytes
+
+
 def _cond(left_keys: list[str], right_keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b,
                   [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)])
@@ -52,18 +72,21 @@ def hot_keys(df: DataFrame, keys: list[str], *, rows_per_task: int,
 def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                 right_keys: list[str], how: str = "left", *,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
                 rows_per_task: int = 2_000_000, sample_fraction: float = 0.01
                 ) -> DataFrame:
     """Join ``left`` (large) to ``right`` (lookup) on equal keys.
 
     Column names of the two sides must be disjoint. NULL keys never match.
     ``how`` is ``left`` or ``inner``. The right side is broadcast when it has
-    at most ``max_broadcast_rows`` rows; otherwise hot left keys are salted
+    at most ``max_broadcast_rows`` rows and ``max_broadcast_bytes`` bytes
+    (string bytes plus a fixed width per other value); otherwise hot left
+    keys are salted
     so no task receives more than about ``rows_per_task`` rows of one key.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    if has_at_most(right, max_broadcast_rows):
+    if fits_broadcast(right, max_broadcast_rows, max_broadcast_bytes):
         return left.join(F.broadcast(right), _cond(left_keys, right_keys), how)
 
     hot = hot_keys(left, left_keys, rows_per_task=rows_per_task,

@@ -156,3 +156,12 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
         (r.song, r.artist) for r in hot]
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(
         map(tuple, salted.collect()), key=str)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from starmart.operators.joins import fits_broadcast
+    # made-up lookup rows with long text
+    df = spark.createDataFrame([("x" * 1000, i) for i in range(100)], "t string, n int")
+    assert fits_broadcast(df, max_rows=100, max_bytes=10 ** 6)
+    assert not fits_broadcast(df, max_rows=99, max_bytes=10 ** 6)
+    assert not fits_broadcast(df, max_rows=100, max_bytes=50_000)
