@@ -161,7 +161,8 @@ def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10, rank: in
     Exact per user: a user who played p songs is asked for k + 2^ceil(log2 p)
     candidates (users grouped by that power of two), so after removing played
     songs at least k remain whenever the model knows that many songs.
-    Columns: user_id, rank, song_id, score.
+    Listeners without any play matching the catalog get the most played
+    songs. Columns: user_id, rank, song_id, score.
     """
     work_dir(events.sparkSession)  # ALS checkpoints its factors there
     counts = play_counts(events, catalog).checkpoint()
@@ -186,8 +187,32 @@ def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10, rank: in
         candidates = candidates.unionByName(p)
     unplayed = candidates.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     top = top_k_per_group(unplayed, ["user"], k, [F.desc("score"), F.asc("item")])
-    return (top.join(items, "item")
-            .select(F.col("user").alias("user_id"), "rank", "song_id",
-                    F.col("score").cast("double").alias("score")))
+    known = (top.join(items, "item")
+             .select(F.col("user").alias("user_id"), "rank", "song_id",
+                     F.col("score").cast("double").alias("score")))
+    newcomers = _popular_for_newcomers(events, counts, k)
+    return known if newcomers is None else known.unionByName(newcomers)
+
+
+def _popular_for_newcomers(events: DataFrame, counts: DataFrame, k: int) -> DataFrame | None:
+    """Listeners none of whose plays match the catalog get the k most played songs.
+
+    They have played no catalog song, so every popular song is unplayed for
+    them; the score is the song's share of matched plays.
+    """
+    total = counts.agg(F.sum("plays")).first()[0] or 0
+    popular = (counts.groupBy("song_id").agg(F.sum("plays").alias("n"))
+               .orderBy(F.desc("n"), F.asc("song_id")).limit(k).collect())
+    listeners = (star.plays(events).where(F.col("userId").isNotNull())
+                 .select(F.col("userId").alias("user_id")).distinct())
+    newcomers = listeners.join(counts.select(F.col("userId").alias("user_id")).distinct(),
+                               "user_id", "left_anti")
+    if not popular:
+        return None
+    picks = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(r["song_id"]).alias("song_id"),
+                               F.lit(r["n"] / total).cast("double").alias("score"))
+                      for i, r in enumerate(popular)])
+    return (newcomers.select("user_id", F.inline(picks))
+            .select("user_id", F.col("rank").cast("int").alias("rank"), "song_id", "score"))
 
 

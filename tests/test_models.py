@@ -123,3 +123,16 @@ def test_recommendations_on_event_log(spark):
         per_user.setdefault(r.user_id, []).append(r.score)
     for scores in per_user.values():
         assert len(scores) <= 10
+
+
+def test_listeners_outside_the_catalog_get_popular_songs(spark):
+    events, catalog = _planted_tastes(spark)
+    # made-up newcomer whose only play is a song missing from the catalog
+    extra = spark.createDataFrame([_event(999, 999, 1_800_000_000_000, "NextSong",
+                                          artist="Nobody", song="Unknown")], EVENTS_DDL)
+    recs = models.recommend_songs(events.unionByName(extra), catalog, k=5)
+    mine = [r for r in recs.collect() if r.user_id == 999]
+    assert sorted(r.rank for r in mine) == [1, 2, 3, 4, 5]
+    counts = models.play_counts(events, catalog).groupBy("song_id").agg(F.sum("plays").alias("n"))
+    top = [r.song_id for r in counts.orderBy(F.desc("n"), F.asc("song_id")).limit(5).collect()]
+    assert [r.song_id for r in sorted(mine, key=lambda r: r.rank)] == top
