@@ -109,9 +109,14 @@ def top_played_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> Data
 
 
 def user_level_distribution(events: DataFrame) -> DataFrame:
-    """Distinct users of the users dimension per level, largest first."""
-    return (star.users(events).groupBy("level")
-            .agg(F.count_distinct("user_id").alias("user_count"))
+    """Distinct users of the users dimension per level, largest first.
+
+    Every (user id, level) of the dimension comes from an event with that
+    user id and level, so the distinct user ids per level are counted on the
+    events directly, without building the whole-row distinct first.
+    """
+    return (events.where(F.col("userId").isNotNull()).groupBy("level")
+            .agg(F.count_distinct("userId").alias("user_count"))
             .orderBy(F.desc("user_count"), F.asc_nulls_last("level")))
 
 

@@ -113,3 +113,40 @@ def test_refresh_from_staging_checks_plays_first(spark):
                                      listen_events(spark, folder), db)
     assert spark.sql(f"SHOW TABLES IN `{db}`").count() == 0
     assert STAGING_LOGS.name == "staging_logs"
+
+
+def test_full_refresh_from_nested_folders(spark, tmp_path):
+    import os
+
+    from starmart.sources import raw_files
+    songs, lines = _raw(spark)
+    root = str(tmp_path)
+    for r in songs.collect():
+        path = os.path.join(root, r.file_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(r.body)
+    by_file = {}
+    for r in sorted(lines.collect(), key=lambda r: r.line_no):
+        by_file.setdefault(r.file_path, []).append(r.line)
+    for rel, texts in by_file.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(texts) + "\n")
+    db = new_database(spark, "test_refresh_files")
+    counts = {r.table_name: r.row_count for r in refresh.full_refresh(
+        spark, raw_files.read_song_files(spark, os.path.join(root, "song_data")),
+        raw_files.read_log_files(spark, os.path.join(root, "log_data")), None, db).collect()}
+    assert counts == {"staging_songs": 2, "staging_logs": 4, "songplays": 3, "users": 3,
+                      "songs": 2, "artists": 2, "time": 2}
+
+
+def test_empty_catalog_keeps_every_play(spark):
+    from starmart.plans import star_reports
+    events = listen_events(spark, sf_dir("sf0.001"))
+    empty = song_catalog(spark, sf_dir("sf0.001")).limit(0)
+    fact = star.songplays(events, empty)
+    assert fact.count() == star.plays(events).count()
+    assert fact.where("song_id is not null or artist_id is not null").count() == 0
+    assert star_reports.top_played_songs(events, empty).count() == 0
