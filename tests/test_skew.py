@@ -35,7 +35,8 @@ def skewed(tmp_path_factory):
         session = (user * 1000) + (i // 500 if hot_user else rnd.randint(0, 5))
         song, artist = songs[0] if rnd.random() < 0.33 else rnd.choice(songs)
         ts = t0 + i * rnd.randint(1_000, 900_000) // 3
-        page = "NextSong" if rnd.random() < 0.8 else rnd.choice(["Home", "Cancellation Confirmation"])
+        page = ("NextSong" if rnd.random() < 0.8
+                else rnd.choice(["Home", "Cancellation Confirmation"]))
         play = page == "NextSong"
         rows.append([artist if play else None, "Logged In", "F", "F", i % 50, "L",
                      200.0, rnd.choice(["free", "paid"]), "X", "PUT", page, 1, session,
