@@ -24,6 +24,7 @@ from starmart.operators.keys import with_surrogate_key
 from starmart.schemas import SONGPLAYS
 
 PLAY_REQUIRED = ["userId", "ts"]
+LAYOUT_ORDER = ["start_time", "_seq", "song_id", "artist_id"]
 PLAY_CONTEXT = ["sessionId", "itemInSession", "ts", "userId"]
 
 
@@ -36,10 +37,15 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(is_play())
 
 
-def checked_user_id() -> Column:
-    """``userId`` of a play, failing the job if the play lacks userId or ts."""
-    return fail_if_null(F.col("userId"), PLAY_REQUIRED, "play without a required value",
-                        PLAY_CONTEXT)
+def complete_plays(events: DataFrame, required: list[str] = PLAY_REQUIRED) -> DataFrame:
+    """Plays, failing the job on the first play lacking a ``required`` value.
+
+    The check is a filter, which column pruning never removes, so it holds
+    whatever a consumer reads from the plays (even a bare row count).
+    """
+    gate = fail_if_null(F.lit(True), required, "play without a required value",
+                        PLAY_CONTEXT, applies=is_play())
+    return plays(events).where(gate)
 
 
 def users(events: DataFrame) -> DataFrame:
@@ -73,10 +79,8 @@ def time(events: DataFrame) -> DataFrame:
     The conversion happens once per row, the distinct runs on the single
     timestamp column, and the parts are derived from the few distinct values.
     """
-    seconds = (plays(events)
-               .select(epoch_ms_to_second(
-                   fail_if_null(F.col("ts"), ["ts"], "play without a required value",
-                                PLAY_CONTEXT)).alias("start_time"))
+    seconds = (complete_plays(events, ["ts"])
+               .select(epoch_ms_to_second("ts").alias("start_time"))
                .distinct())
     return seconds.select("start_time", *calendar_parts("start_time"))
 
@@ -107,14 +111,14 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     artist) pairs are salted so one task gets about ``rows_per_task`` rows.
     """
     cols = [epoch_ms_to_second("ts").alias("start_time"),
-            checked_user_id().alias("user_id"),
+            F.col("userId").alias("user_id"),
             "level", F.col("sessionId").alias("session_id"), "location",
             F.col("userAgent").alias("user_agent"), "song", "artist"]
     if with_ids:
         # the play's position in the scan (stable on a rerun) splits groups of
         # identical plays across range partitions of the stored layout
         cols.append(F.monotonically_increasing_id().alias("_seq"))
-    p = plays(events).select(*cols)
+    p = complete_plays(events).select(*cols)
     joined = lookup_join(p, catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
                          max_broadcast_rows=max_broadcast_rows,
@@ -123,7 +127,9 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     if not with_ids:
         return joined.select(*fact_cols)
     fact = joined.select(*fact_cols, "_seq")
-    return with_surrogate_key(fact, "songplay_id", fact_cols + ["_seq"],
+    # start time first (the stored sort key); the scan position makes the
+    # order total apart from one play's copies of a catalog record
+    return with_surrogate_key(fact, "songplay_id", LAYOUT_ORDER,
                               start=id_start).drop("_seq")
 
 

@@ -9,10 +9,9 @@ The count of joined rows is the same as joining every fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.checks import fail_if_null
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from starmart.operators.topk import top_k
 from starmart.plans import star
@@ -67,13 +66,6 @@ GROUP BY a.location
 """
 
 
-def _checked_artist() -> Column:
-    # the fact build fails on a play without userId or ts; keep that rule
-    # inside a column the aggregation really uses
-    return fail_if_null(F.col("artist"), star.PLAY_REQUIRED,
-                        "play without a required value", star.PLAY_CONTEXT)
-
-
 def fact_id_counts(events: DataFrame, catalog: DataFrame, *,
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``(song_id, artist_id, plays)``: how many fact rows carry each id pair.
@@ -81,8 +73,8 @@ def fact_id_counts(events: DataFrame, catalog: DataFrame, *,
     Equal to grouping the songplays fact by its two ids, computed from one
     row per played (song, artist) instead of one row per play.
     """
-    pairs = (star.plays(events)
-             .groupBy("song", _checked_artist().alias("artist"))
+    pairs = (star.complete_plays(events)
+             .groupBy("song", "artist")
              .agg(F.count(F.lit(1)).alias("plays")))
     joined = lookup_join(pairs, star.catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
