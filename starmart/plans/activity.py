@@ -80,3 +80,51 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
     return agg.select(F.col("userId").alias("user_id"),
                       epoch_ms_to_timestamp("lo").alias("session_start"),
                       epoch_ms_to_timestamp("hi").alias("session_end"), "events")
+
+
+SONG_SKIP_RATES_SQL = """
+WITH e AS (
+    SELECT artist, song, length, ts,
+           lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession,
+                          artist DESC NULLS LAST, song DESC NULLS LAST,
+                          length DESC NULLS LAST) AS next_ts
+    FROM listen_events WHERE userId IS NOT NULL),
+p AS (SELECT * FROM e WHERE artist IS NOT NULL AND song IS NOT NULL)
+SELECT song, artist, COUNT(*) AS plays,
+       COUNT(*) FILTER (WHERE next_ts IS NOT NULL AND length IS NOT NULL) AS judged,
+       COUNT(*) FILTER (WHERE next_ts - ts < length * 500) AS skipped,
+       COUNT(*) FILTER (WHERE next_ts - ts < length * 500)
+         / NULLIF(COUNT(*) FILTER (WHERE next_ts IS NOT NULL AND length IS NOT NULL), 0)
+         AS skip_share
+FROM p GROUP BY song, artist
+"""
+
+
+def song_skip_rates(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """How often each song is skipped: cut off before half its length.
+
+    A signed-in play is judged when the listener's next event in the same
+    session is known (by ts, then itemInSession; events tied on both are
+    ordered by artist, song and length, descending, so the order is total)
+    and the song has a length;
+    it is skipped when that next event comes before half the length has
+    played. One row per played (song, artist): plays, judged, skipped and
+    skip_share (NULL when no play could be judged).
+    """
+    rows = (events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()
+                         & F.col("itemInSession").isNotNull())
+            .select("userId", "sessionId", "ts", "itemInSession", "artist", "song", "length",
+                    (-F.col("ts")).alias("_back_ts"),
+                    (-F.col("itemInSession")).alias("_back_item")))
+    # the previous row in reverse time order is the next event in time
+    nxt = with_previous(rows, ["userId", "sessionId"],
+                        ["_back_ts", "_back_item", "artist", "song", "length"], ["ts"],
+                        ts_bucket("_back_ts", bucket_ms), prefix="next_")
+    p = nxt.where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+    judged = F.col("next_ts").isNotNull() & F.col("length").isNotNull()
+    skipped = judged & ((F.col("next_ts") - F.col("ts")) < F.col("length") * 500)
+    agg = p.groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(judged).alias("judged"),
+        F.count_if(skipped).alias("skipped"))
+    return agg.withColumn("skip_share", F.when(F.col("judged") > 0,
+                                               F.col("skipped") / F.col("judged")))

@@ -203,6 +203,10 @@ def inferred_sessions(spark, folder):
     return activity.gap_sessions(_ev(spark, folder))
 
 
+def song_skip_rates(spark, folder):
+    return activity.song_skip_rates(_ev(spark, folder))
+
+
 def co_played_song_pairs(spark, folder):
     return session_graph.co_played_song_pairs(_ev(spark, folder))
 
@@ -364,6 +368,7 @@ REFERENCE_SQL = {
     "double_loaded_plays": cq.DOUBLE_LOADED_PLAYS_SQL,
     "user_level_changes": activity.USER_LEVEL_CHANGES_SQL,
     "inferred_sessions": activity.GAP_SESSIONS_SQL,
+    "song_skip_rates": activity.SONG_SKIP_RATES_SQL,
     "co_played_song_pairs": session_graph.CO_PLAYED_SONG_PAIRS_SQL,
     "approx_top_songs": approximate.APPROX_TOP_SONGS_SQL,
     "stream_dedupe_events": ls.DEDUPE_EVENTS_SQL,

@@ -78,6 +78,8 @@ def test_bucketed_scans_match_sql(spark, skewed, bucket_ms):
                 duckdb_result(skewed, activity.USER_LEVEL_CHANGES_SQL))
     assert_same(activity.gap_sessions(ev, bucket_ms=bucket_ms),
                 duckdb_result(skewed, activity.GAP_SESSIONS_SQL))
+    assert_same(activity.song_skip_rates(ev, bucket_ms=bucket_ms),
+                duckdb_result(skewed, activity.SONG_SKIP_RATES_SQL))
 
 
 def test_pairs_and_churn_match_sql(spark, skewed):
