@@ -1,9 +1,10 @@
 """Writing tables with their physical layout into a database.
 
-Tables are managed tables of the session catalog, stored as Parquet. A full
-refresh writes each replacement under a new name and swaps it in through
-the catalog once complete, so a failed job leaves the previous table in
-place; an incremental load appends. No code here deletes files by path.
+Tables are tables of the session catalog, stored as Parquet. A full refresh
+writes each replacement to a new version folder and points the table at it
+once complete (catalog metadata only), so a failed job leaves the previous
+table in place; an incremental load appends. No code here deletes or moves
+files.
 
 Layout: a table with a sort key is range-partitioned on it and sorted within
 partitions, so its files hold disjoint, ordered key ranges and readers
@@ -93,19 +94,37 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.repartitionByRange(*spec.sort_key).sortWithinPartitions(*spec.sort_key)
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    info = spark.sql(f"DESCRIBE DATABASE `{database}`").collect()
+    return [r.info_value for r in info if r.info_name == "Location"][0].rstrip("/")
+
+
+def _schema_ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def replace_table(df: DataFrame, database: str, name: str) -> None:
     """Replace table ``name`` with ``df`` only once ``df`` is completely written.
 
-    The rows go to a new table first; if that job fails (a bad record, a
-    lost driver), the old table is still there. Then the old table is
-    dropped and the new one renamed into its place.
+    The rows are written to a new version folder below the table's folder in
+    the database location; if that job fails (a bad record, a lost driver),
+    the table still points at its previous version. Then the table is
+    pointed at the new folder, a change of catalog metadata only, so no data
+    is moved, which also keeps replacements cheap on object stores. Earlier
+    versions stay on storage for the operator's retention policy.
     """
     spark = df.sparkSession
-    incoming = f"{name}__incoming_{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").saveAsTable(qualified(database, incoming))
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
-    spark.sql(f"ALTER TABLE {qualified(database, incoming)} RENAME TO "
-              f"{qualified(database, name)}")
+    version = f"{database_location(spark, database)}/{name}/v-{uuid.uuid4().hex}"
+    df.write.format("parquet").save(version)
+    target = qualified(database, name)
+    if spark.catalog.tableExists(f"{database}.{name}") and \
+            spark.table(target).schema == df.schema:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{version}'")
+        spark.sql(f"REFRESH TABLE {target}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"CREATE TABLE {target} ({_schema_ddl(df)}) USING parquet "
+                  f"LOCATION '{version}'")
 
 
 def write_table(df: DataFrame, database: str, spec: TableSpec, mode: str = "overwrite",
