@@ -14,6 +14,9 @@ of shingles found nowhere else and take no further part.
   the exact pass that follows only needs the pairs that still lie in
   different components. No link between components is lost, and a cluster
   of n copies never makes n * n pairs.
+* A pair is only verified if small parity sketches allow it. Each shingle
+  flips one bit of a sketch, so two sketches differ in no more bits than the
+  sets differ in shingles: the filter never rejects a true link.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -25,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -65,6 +68,16 @@ def counted_limit(percent: int) -> int:
     return min(int(COUNTED * (100 - percent) / 100 * 2 ** 64), 2 ** 63 - 1)
 
 
+#: Bits of a parity sketch, in 64-bit columns.
+SKETCH = 256
+PARTS = [f"s{k}" for k in range(SKETCH // 64)]
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
     flat = np.concatenate([np.empty(0, np.uint64), *values]).view(np.int64)
@@ -76,7 +89,7 @@ def _summaries(batches: Iterable[pa.RecordBatch], width: int, percent: int
     limit = np.uint64(counted_limit(percent))
     seen: set[int] = set()
     for batch in batches:
-        sizes, nodes, counted, listed = [], [], [], []
+        sizes, nodes, counted, listed, sketches = [], [], [], [], []
         for text in batch.column(1):
             s = shingle_set(text.as_py(), width)
             node = xxhash.xxh3_64_intdigest(s.tobytes())
@@ -87,10 +100,13 @@ def _summaries(batches: Iterable[pa.RecordBatch], width: int, percent: int
             counted.append(take)
             listed.append(s[:0] if node in seen else s[:take])
             seen.add(node)
+            sketches.append(_sketch(s))
+        bits = np.array(sketches, np.int64).reshape(-1, len(PARTS)).T
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()),
              pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(counted, pa.int64()),
-             _lists(listed)], ["doc_id", "n_shingles", "node", "n_listed", "listed"])
+             _lists(listed), *[pa.array(np.ascontiguousarray(b)) for b in bits]],
+            ["doc_id", "n_shingles", "node", "n_listed", "listed", *PARTS])
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -101,8 +117,12 @@ def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                                          ["node", "shingles"])
 
 
-def _near(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _possible(other: str, percent: int) -> Column:
+    """Whether sizes and sketches let two sets link; the other's columns have a prefix."""
+    n, m = F.col("n"), F.col(f"{other}n")
+    differ = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(other + p))) for p in PARTS), F.lit(0))
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+            & (differ * (100 + percent) <= (n + m) * (100 - percent)))
 
 
 def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
@@ -121,9 +141,9 @@ def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
                     rank.alias("rank"), (F.col("shingle") < 0).alias("upper"), "shingle")).alias("found")))
     n = F.col("n_shingles")
     left = n + F.floor(-percent * n / 100) + 1 - F.col("n_listed") + F.size("found")
-    sizes = rows.where(F.size("listed") > 0).select("node", "n_shingles", "n_listed").distinct()
+    sizes = rows.where(F.size("listed") > 0).select("node", "n_shingles", "n_listed", *PARTS).distinct()
     return (per_node.join(sizes, "node").withColumn("left", left.cast("int")).where("left > 0")
-            .select("node", n.alias("n"), (F.col("n_listed") - F.size("found")).alias("unique"),
+            .select("node", n.alias("n"), *PARTS, (F.col("n_listed") - F.size("found")).alias("unique"),
                     F.expr("slice(array_sort(found), 1, left).shingle").alias("prefix")))
 
 
@@ -136,37 +156,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select("a", "b"))
 
 
-def _hub_pairs(members: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each member with its group's first one, each group with two hubs per shared shingle."""
     band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
-    p = postings.select("shingle", "grp", "n", band)
+    named = F.struct("node", "n", *PARTS)
+    firsts = members.where("node = grp")
+    p = firsts.select("node", "n", *PARTS, band, F.explode("prefix").alias("shingle"))
     hubs = p.groupBy("shingle", "band").agg(
-        F.min("grp").alias("h0"), F.min_by("grp", F.xxhash64("grp")).alias("h1"))
+        F.min_by(named, "node").alias("h0"), F.min_by(named, F.xxhash64("node")).alias("h1"))
     across = (p.join(hubs, ["shingle", "band"])
-              .select("grp", F.explode(F.array("h0", "h1")).alias("hub")).where("grp != hub"))
-    within = members.where("node != grp").select(F.col("node").alias("grp"), F.col("grp").alias("hub"))
-    return (across.union(within)
-            .select(F.least("grp", "hub").alias("a"), F.greatest("grp", "hub").alias("b")).distinct())
+              .select("node", "n", *PARTS, F.explode(F.array("h0", "h1")).alias("hub")))
+    within = (members.where("node != grp")
+              .join(firsts.select(F.col("grp").alias("first"), named.alias("hub")), F.col("grp") == F.col("first"))
+              .select("node", "n", *PARTS, "hub"))
+    both = across.union(within).where("node != hub.node")
+    return (both.select("node", "n", *PARTS, *[F.col(f"hub.{c}").alias(f"x_{c}") for c in ("node", "n", *PARTS)])
+            .where(_possible("x_", percent))
+            .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
 
 
 def _open_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs whose two classes are still in different components."""
-    m = (members.join(roots, "node", "left")
-         .select("node", "grp", "n", "prefix", F.coalesce("root", "node").alias("root")))
-    units = m.groupBy("grp", "root").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    p = units.select("grp", "root", "n", F.explode("prefix").alias("shingle"))
+    """All possible pairs of members whose two classes are still in different components."""
+    columns = ["node", "n", *PARTS, "root"]
+    p = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+         .select(*columns, F.explode("prefix").alias("shingle")))
     main = (p.groupBy("shingle", "root").count()
             .groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
                                     F.count("*").alias("roots")).where("roots > 1"))
     p = p.join(main.drop("roots"), "shingle")
-    x = p.where("root != main").select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("grp", "root", "n")])
-    found = (x.join(p, "shingle")
-             .where((F.col("root") == F.col("main")) | (F.col("x_root") < F.col("root")))
-             .where((F.col("x_root") != F.col("root")) & _near(F.col("x_n"), F.col("n"), percent))
-             .select("x_grp", "x_root", "grp", "root").distinct())
-    one = m.select(F.col("node").alias("a"), F.col("grp").alias("x_grp"), F.col("root").alias("x_root"))
-    two = m.select(F.col("node").alias("b"), "grp", "root")
-    return found.join(one, ["x_grp", "x_root"]).join(two, ["grp", "root"]).select("a", "b")
+    x = p.where("root != main").select("shingle", *[F.col(c).alias(f"x_{c}") for c in columns])
+    return (x.join(p, "shingle")
+            .where((F.col("root") == F.col("main")) | (F.col("x_root") < F.col("root")))
+            .where((F.col("x_root") != F.col("root")) & _possible("x_", percent))
+            .select(F.col("x_node").alias("a"), F.col("node").alias("b")).distinct())
+
+
+def _sets_of(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets of the classes in ``pairs``, from one text of each."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = (rows.select("node", "doc_id").join(nodes, "node").groupBy("node")
+              .agg(F.min("doc_id").alias("want")).select("want").distinct())
+    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    texts = docs.join(side, F.col("doc_id").eqNullSafe(F.col("want")), "left_semi").select("text")
+    return texts.mapInArrow(lambda it: _sets(it, width), "node long, shingles array<long>")
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
@@ -187,29 +219,27 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = scratch.keep(docs.mapInArrow(
         lambda it: _summaries(it, width, percent),
-        "doc_id long, n_shingles long, node long, n_listed long, listed array<long>"), "rows")
+        "doc_id long, n_shingles long, node long, n_listed long, listed array<long>, "
+        + ", ".join(f"{p} long" for p in PARTS)), "rows")
     found = scratch.keep(_prefixes(rows, percent), "prefixes")
-    groups = found.groupBy("n", "prefix", F.when(F.col("unique") > 0, F.col("node")).alias("own"))
-    groups = groups.agg(F.min("node").alias("grp"), F.collect_list("node").alias("nodes"))
-    members = scratch.keep(groups.select(F.explode("nodes").alias("node"), "grp", "n", "prefix"),
-                           "members")
-
-    wanted = members.join(rows.select("node", "doc_id"), "node").groupBy("node").agg(
-        F.min("doc_id").alias("want")).select("want").distinct()
-    wanted = scratch.keep(wanted, "wanted")
-    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    texts = docs.join(side, F.col("doc_id").eqNullSafe(F.col("want")), "left_semi").select("text")
-    sets = texts.mapInArrow(lambda it: _sets(it, width), "node long, shingles array<long>")
-    sets = scratch.keep(sets.dropDuplicates(["node"]), "sets")
-
-    postings = members.where("node = grp").select("grp", "n", F.explode("prefix").alias("shingle"))
-    links = scratch.keep(_verified(_hub_pairs(members, postings, percent), sets, percent), "links")
-    roots = scratch.keep(connected_components(links, scratch, "first"), "roots")
-    more = scratch.keep(_verified(_open_pairs(members, roots, percent), sets, percent), "more")
+    own = F.when(F.col("unique") > 0, F.col("node"))
+    alike = Window.partitionBy("n", F.xxhash64("prefix"), own)
+    members = scratch.keep(found.withColumn("grp", F.min("node").over(alike)).drop("unique"), "members")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = scratch.keep(pairs, f"{name}-pairs")
+        sets = scratch.keep(_sets_of(pairs, rows, docs, width), f"{name}-sets")
+        linked = scratch.keep(_verified(pairs, sets, percent).distinct(), name)
+        scratch.drop(f"{name}-pairs", f"{name}-sets")
+        return linked
+
+    first = links(_hub_pairs(members, percent), "first")
+    roots = scratch.keep(connected_components(first, scratch, "first-roots"), "roots")
+    more = links(_open_pairs(members, roots, percent), "more")
     if more.isEmpty():
         final = roots
     else:
-        final = connected_components(links.union(more), scratch, "second")
+        final = connected_components(first.union(more), scratch, "all-roots")
 
     named = (rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
              .join(final, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -220,7 +250,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
                       F.when(F.col("n_shingles") > 0, F.col("component"))
                       .otherwise(F.col("doc_id")).alias("component_id")))
     result = scratch.keep(result, "result")
-    scratch.drop("rows", "prefixes", "members", "wanted", "sets", "links", "roots", "more")
+    scratch.drop("rows", "prefixes", "members", "first", "roots", "more")
     return result
 
 
