@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.scratch import Scratch
+from starmart.operators.joins import fits_broadcast
+
 #: Keys are cut into 2^12 equal ranges.
 RANGE_BITS = 12
 
@@ -106,13 +109,15 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share: float =
     sized = docs.select(doc_id.alias("doc_id"), F.col(source_col).alias("source"),
                         word_count(F.col(text_col)).alias("size"),
                         random_key(doc_id, seed).alias("key"))
+    sized = Scratch(docs.sparkSession, "mixing").keep(sized, "sized")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return sized, mixture_plan(sized, source_targets(totals, weights, share, most))
 
 
 def with_plan(rows: DataFrame, plan: DataFrame, source: Column) -> DataFrame:
     """Join each row to the plan of its source (``plan`` has a row for each source)."""
-    return rows.join(plan.withColumnRenamed("source", "planned"),
+    plan = plan.withColumnRenamed("source", "planned")
+    return rows.join(F.broadcast(plan) if fits_broadcast(plan) else plan,
                      source.eqNullSafe(F.col("planned"))).drop("planned")
 
 
