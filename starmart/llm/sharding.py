@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import fits_broadcast
+
 BUCKET_BYTES = 64 * 1024 * 1024
 
 
@@ -62,5 +64,6 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     sizes = rows.groupBy("shard", "bucket").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
-    return (rows.join(sizes.select("bucket", before.alias("before")), "bucket")
+    sizes = sizes.select("bucket", before.alias("before"))
+    return (rows.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, "bucket")
             .select(F.col("shard").cast("int"), (F.col("before") + F.col("nth")).alias("slot"), "row"))
