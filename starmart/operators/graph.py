@@ -57,6 +57,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, keys: list[str], damping: float
     ranks = node_ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    held = ranks
     for i in range(1, max_iterations + 1):
         contrib = (norm.join(ranks.select("src", "rank"), "src")
                    .groupBy(F.col("dst").alias("src"))
@@ -68,15 +69,21 @@ def pagerank(edges: DataFrame, nodes: DataFrame, keys: list[str], damping: float
                 .persist())
         stats = step.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
                          F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
-        new = step.drop("_old")
+        ranks = step.drop("_old")
         if i % checkpoint_every == 0:
-            new = new.checkpoint()
+            ranks = ranks.checkpoint()
             step.unpersist()
-        ranks.unpersist()
-        ranks = new
+        # what was cached is the step, not a projection of it
+        held.unpersist()
+        held = step
         dangling_mass = stats[1] or 0.0
         if stats[0] is not None and stats[0] < tolerance:
             break
+    else:
+        held.unpersist()
+        raise RuntimeError(f"ranks still move after {max_iterations} iterations")
     log.info("pagerank of %d nodes: %d iterations", n, i)
+    ranks = ranks.checkpoint()
+    held.unpersist()
     return (ranks.join(ids.withColumnRenamed("_id", "src"), "src")
             .select(*keys, "rank"))

@@ -88,8 +88,8 @@ WITH e AS (
            lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession,
                           artist DESC NULLS LAST, song DESC NULLS LAST,
                           length DESC NULLS LAST) AS next_ts
-    FROM listen_events WHERE userId IS NOT NULL),
-p AS (SELECT * FROM e WHERE artist IS NOT NULL AND song IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM listen_events) WHERE userId IS NOT NULL AND artist IS NOT NULL),
+p AS (SELECT * FROM e WHERE song IS NOT NULL)
 SELECT song, artist, COUNT(*) AS plays,
        COUNT(*) FILTER (WHERE next_ts IS NOT NULL AND length IS NOT NULL) AS judged,
        COUNT(*) FILTER (WHERE next_ts - ts < length * 500) AS skipped,
@@ -103,16 +103,17 @@ FROM p GROUP BY song, artist
 def song_skip_rates(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """How often each song is skipped: cut off before half its length.
 
-    A signed-in play is judged when the listener's next event in the same
+    Copies of an event count once. A signed-in play is judged when the listener's next play in the same
     session is known (by ts, then itemInSession; events tied on both are
     ordered by artist, song and length, descending, so the order is total)
     and the song has a length;
-    it is skipped when that next event comes before half the length has
+    it is skipped when that next play comes before half the length has
     played. One row per played (song, artist): plays, judged, skipped and
     skip_share (NULL when no play could be judged).
     """
     rows = (events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()
-                         & F.col("itemInSession").isNotNull())
+                         & F.col("itemInSession").isNotNull() & F.col("artist").isNotNull())
+            .dropDuplicates()
             .select("userId", "sessionId", "ts", "itemInSession", "artist", "song", "length",
                     (-F.col("ts")).alias("_back_ts"),
                     (-F.col("itemInSession")).alias("_back_item")))

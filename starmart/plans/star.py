@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.checks import fail_if_null
 from starmart.functions.timeparts import calendar_parts, epoch_ms_to_second
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
-from starmart.operators.keys import with_surrogate_key
+from starmart.operators.keys import with_content_key
 from starmart.schemas import SONGPLAYS
 
 PLAY_REQUIRED = ["userId", "ts"]
@@ -114,10 +114,6 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
             F.col("userId").alias("user_id"),
             "level", F.col("sessionId").alias("session_id"), "location",
             F.col("userAgent").alias("user_agent"), "song", "artist"]
-    if with_ids:
-        # the play's position in the scan (stable on a rerun) splits groups of
-        # identical plays across range partitions of the stored layout
-        cols.append(F.monotonically_increasing_id().alias("_seq"))
     p = complete_plays(events).select(*cols)
     joined = lookup_join(p, catalog_keys(catalog), ["song", "artist"],
                          ["_title", "_artist_name"], "left",
@@ -126,11 +122,10 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     fact_cols = [c for c in SONGPLAYS.columns if c != "songplay_id"]
     if not with_ids:
         return joined.select(*fact_cols)
-    fact = joined.select(*fact_cols, "_seq")
-    # start time first (the stored sort key); the scan position makes the
-    # order total apart from one play's copies of a catalog record
-    return with_surrogate_key(fact, "songplay_id", LAYOUT_ORDER,
-                              start=id_start).drop("_seq")
+    fact = with_content_key(joined.select(*fact_cols), "songplay_id",
+                            F.date_trunc("HOUR", "start_time"), start=id_start)
+    layout = ["start_time", "songplay_id"]
+    return fact.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
 
 _SEC = "make_timestamp((ts // 1000) * 1000000)"

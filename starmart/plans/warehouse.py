@@ -46,7 +46,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
                        for f in spec.schema.fields])
 
 
-def enforce(df: DataFrame, spec: TableSpec) -> DataFrame:
+def enforce(df: DataFrame, spec: TableSpec, lengths: bool = True) -> DataFrame:
     """Fail on the first row breaking a declared NOT NULL or length rule.
 
     The checks sit inside the written columns, so they run while the table
@@ -60,7 +60,7 @@ def enforce(df: DataFrame, spec: TableSpec) -> DataFrame:
             checked = F.when(c.isNull(), F.raise_error(
                 F.lit(f"{spec.name}.{f.name} must not be NULL")))
         limit = spec.max_lengths.get(f.name)
-        if limit is not None:
+        if limit is not None and lengths:
             cond = F.char_length(c) > limit
             msg = F.concat(F.lit(f"{spec.name}.{f.name} longer than {limit}: "), c)
             checked = (F.when(cond, F.raise_error(msg)) if checked is None
@@ -103,6 +103,13 @@ def _schema_ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def write_version(df: DataFrame, database: str, name: str) -> str:
+    """Write ``df`` as a new version of table ``name`` that nothing reads yet."""
+    version = f"{database_location(df.sparkSession, database)}/{name}/v-{uuid.uuid4().hex}"
+    df.write.format("parquet").save(version)
+    return version
+
+
 def replace_table(df: DataFrame, database: str, name: str) -> None:
     """Replace table ``name`` with ``df`` only once ``df`` is completely written.
 
@@ -113,9 +120,12 @@ def replace_table(df: DataFrame, database: str, name: str) -> None:
     is moved, which also keeps replacements cheap on object stores. Earlier
     versions stay on storage for the operator's retention policy.
     """
+    switch_table(df, database, name, write_version(df, database, name))
+
+
+def switch_table(df: DataFrame, database: str, name: str, version: str) -> None:
+    """Point table ``name`` at a written version of ``df``."""
     spark = df.sparkSession
-    version = f"{database_location(spark, database)}/{name}/v-{uuid.uuid4().hex}"
-    df.write.format("parquet").save(version)
     target = qualified(database, name)
     if spark.catalog.tableExists(f"{database}.{name}") and \
             spark.table(target).schema == df.schema:

@@ -254,8 +254,13 @@ def _stream_places(spark, label):
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _table_glob(folder, name):
+    """A pattern that only matches the table: streams read folders and patterns, not a file."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def _events_stream(spark, folder):
-    return streams.event_stream(spark, folder, glob="listen_events.parquet")
+    return streams.event_stream(spark, _table_glob(folder, "listen_events"))
 
 
 def _finish(query):
@@ -265,52 +270,56 @@ def _finish(query):
 def stream_dedupe_events(spark, folder):
     out, ck = _stream_places(spark, "stream_dedupe_events")
     _finish(streams.run_dedupe(_events_stream(spark, folder), out, ck, available_now=True))
-    return spark.read.parquet(out)
+    return spark.read.schema(schemas.STAGING_LOGS.schema).parquet(out)
 
 
 def stream_daily_active_users(spark, folder):
     out, ck = _stream_places(spark, "stream_daily_active_users")
     _finish(streams.run_daily_active_users(_events_stream(spark, folder), out, ck,
                                            available_now=True))
-    return sinks.read_latest_per_key(spark, out, ["day"])
+    return sinks.read_latest_per_key(spark, out, ["day"],
+                                     streams.daily_active_users_stream(_ev(spark, folder)).schema)
 
 
 def stream_song_play_counts(spark, folder):
     out, ck = _stream_places(spark, "stream_song_play_counts")
     _finish(streams.run_song_play_counts(_events_stream(spark, folder), out, ck,
                                          available_now=True))
-    return sinks.read_latest_per_key(spark, out, ["song", "artist"])
+    return sinks.read_latest_per_key(spark, out, ["song", "artist"],
+                                     streams.song_play_counts_stream(_ev(spark, folder)).schema)
 
 
 def stream_hourly_plays(spark, folder):
     out, ck = _stream_places(spark, "stream_hourly_plays")
     _finish(streams.run_hourly_plays(_events_stream(spark, folder), out, ck,
                                      available_now=True))
-    return sinks.read_latest_per_key(spark, out, ["hour_start"])
+    return sinks.read_latest_per_key(spark, out, ["hour_start"],
+                                     streams.hourly_plays_stream(_ev(spark, folder)).schema)
 
 
 def stream_user_sessions(spark, folder):
     out, ck = _stream_places(spark, "stream_user_sessions")
     _finish(streams.run_user_sessions(_events_stream(spark, folder), out, ck,
                                       available_now=True))
-    return sinks.read_latest_snapshot(spark, out)
+    return sinks.read_latest_snapshot(
+        spark, out, streams.user_sessions_stream(_ev(spark, folder)).schema)
 
 
 def stream_fact_songplays(spark, folder):
     out, ck = _stream_places(spark, "stream_fact_songplays")
     _finish(streams.run_songplays(_events_stream(spark, folder), _cat(spark, folder), out, ck,
                                   available_now=True))
-    return sinks.read_batches(spark, out).select(*schemas.SONGPLAYS.columns)
+    return sinks.read_batches(spark, out, schemas.SONGPLAYS.schema).select(*schemas.SONGPLAYS.columns)
 
 
 def stream_load_log_files(spark, folder):
     paths = _log_paths(spark, folder)
     base = fresh_location(spark, "stream_load_log_files")
-    lines = streams.log_line_stream(spark, folder, glob="log_lines.parquet")
+    lines = streams.log_line_stream(spark, _table_glob(folder, "log_lines"))
     _finish(streams.run_log_load(lines, paths, f"{base}/staging_logs", f"{base}/quarantine",
                                  f"{base}/checkpoint", available_now=True))
-    return sinks.read_batches(spark, f"{base}/staging_logs").select(
-        *schemas.STAGING_LOGS.columns)
+    return sinks.read_batches(
+        spark, f"{base}/staging_logs", schemas.STAGING_LOGS.schema).select(*schemas.STAGING_LOGS.columns)
 
 
 STREAM_SONG_PLAY_COUNTS_SQL = """
