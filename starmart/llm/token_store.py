@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -80,7 +81,7 @@ class Encoder:
     are encoded. Strings of special tokens count as ordinary text.
     """
 
-    KEPT = 400_000
+    KEPT = 1_000_000
     _ODD = re.compile(r" \s|\s ")
     _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -95,7 +96,7 @@ class Encoder:
         odd = text[:1].isspace() or text[-1:].isspace() or self._ODD.search(text)
         first, *rest = self._CUT.split(text) if odd else text.split(" ")
         known, kind = self.known, f"<u{self.id_bytes}"
-        new = list(set(rest) - known.keys())
+        new = [p for p in set(rest) if p not in known]
         if len(known) > self.KEPT:
             known.clear()
             new = list(set(rest))
@@ -106,6 +107,12 @@ class Encoder:
         return b"".join([head, *map(known.__getitem__, rest)])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of this worker process: later tasks find the words of earlier ones."""
+    return Encoder(definition)
+
+
 def _segment(part: int, seq: int, width: int, doc_ids: list, coded: list[bytes]) -> pa.RecordBatch:
     ends = np.cumsum([len(c) // width for c in coded])
     ef = EliasFano.of(ends)
@@ -129,7 +136,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = encoder_of(definition.value)
         end = np.array([end_id], f"<u{encoder.id_bytes}").tobytes()
         part, seq, size = TaskContext.get().partitionId(), 0, 0
         ids: list = []
