@@ -139,7 +139,7 @@ def build_index(vectors: DataFrame, scratch: Scratch, *, k: int, shard_rows: int
         "index")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, shard_rows: int = 16384,
+def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, shard_rows: int = 4096,
             query_rows: int = 16384) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
