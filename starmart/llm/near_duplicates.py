@@ -28,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -223,8 +223,10 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
         + ", ".join(f"{p} long" for p in PARTS)), "rows")
     found = scratch.keep(_prefixes(rows, percent), "prefixes")
     own = F.when(F.col("unique") > 0, F.col("node"))
-    alike = Window.partitionBy("n", F.xxhash64("prefix"), own)
-    members = scratch.keep(found.withColumn("grp", F.min("node").over(alike)).drop("unique"), "members")
+    found = found.withColumn("alike", F.xxhash64("n", "prefix", own))
+    firsts = found.groupBy("alike").agg(F.min("node").alias("grp"), F.count("*").alias("size")).where("size > 1")
+    members = scratch.keep(found.join(firsts, "alike", "left").withColumn("grp", F.coalesce("grp", "node"))
+                           .drop("unique", "alike", "size"), "members")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = scratch.keep(pairs, f"{name}-pairs")
