@@ -128,8 +128,8 @@ def _possible(other: str, percent: int) -> Column:
 def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
     """Classes whose prefix holds a shingle of another document.
 
-    Returns node, n, unique (number of prefix shingles found nowhere else)
-    and prefix (the others).
+    Returns node, doc (one document of the class), n, unique (number of
+    prefix shingles found nowhere else) and prefix (the others).
     """
     postings = rows.select("node", F.explode("listed").alias("shingle"))
     common = postings.groupBy("shingle").count().where("count > 1")
@@ -141,9 +141,10 @@ def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
                     rank.alias("rank"), (F.col("shingle") < 0).alias("upper"), "shingle")).alias("found")))
     n = F.col("n_shingles")
     left = n + F.floor(-percent * n / 100) + 1 - F.col("n_listed") + F.size("found")
-    sizes = rows.where(F.size("listed") > 0).select("node", "n_shingles", "n_listed", *PARTS).distinct()
+    sizes = (rows.where(F.size("listed") > 0).groupBy("node", "n_shingles", "n_listed", *PARTS)
+             .agg(F.min("doc_id").alias("doc")))
     return (per_node.join(sizes, "node").withColumn("left", left.cast("int")).where("left > 0")
-            .select("node", n.alias("n"), *PARTS, (F.col("n_listed") - F.size("found")).alias("unique"),
+            .select("node", "doc", n.alias("n"), *PARTS, (F.col("n_listed") - F.size("found")).alias("unique"),
                     F.expr("slice(array_sort(found), 1, left).shingle").alias("prefix")))
 
 
@@ -191,13 +192,10 @@ def _open_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame
             .select(F.col("x_node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _sets_of(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Full shingle sets of the classes in ``pairs``, from one text of each."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = (rows.select("node", "doc_id").join(nodes, "node").groupBy("node")
-              .agg(F.min("doc_id").alias("want")).select("want").distinct())
+def _sets_of(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets of the documents whose ids are ``wanted``."""
     side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    texts = docs.join(side, F.col("doc_id").eqNullSafe(F.col("want")), "left_semi").select("text")
+    texts = docs.join(side, F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi").select("text")
     return texts.mapInArrow(lambda it: _sets(it, width), "node long, shingles array<long>")
 
 
@@ -230,13 +228,15 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = scratch.keep(pairs, f"{name}-pairs")
-        sets = scratch.keep(_sets_of(pairs, rows, docs, width), f"{name}-sets")
-        linked = scratch.keep(_verified(pairs, sets, percent).distinct(), name)
-        scratch.drop(f"{name}-pairs", f"{name}-sets")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        wanted = scratch.keep(members.join(nodes, "node", "left_semi").select("doc"), f"{name}-docs")
+        sets = scratch.keep(_sets_of(wanted, docs, width), f"{name}-sets")
+        linked = scratch.keep(_verified(pairs, sets, percent), name)
+        scratch.drop(f"{name}-pairs", f"{name}-docs", f"{name}-sets")
         return linked
 
     first = links(_hub_pairs(members, percent), "first")
-    roots = scratch.keep(connected_components(first, scratch, "first-roots"), "roots")
+    roots = connected_components(first, scratch, "first-roots")
     more = links(_open_pairs(members, roots, percent), "more")
     if more.isEmpty():
         final = roots
@@ -252,7 +252,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
                       F.when(F.col("n_shingles") > 0, F.col("component"))
                       .otherwise(F.col("doc_id")).alias("component_id")))
     result = scratch.keep(result, "result")
-    scratch.drop("rows", "prefixes", "members", "first", "roots", "more")
+    scratch.drop(*scratch.written - {"result"})
     return result
 
 
