@@ -21,11 +21,6 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def _row_bytes(df: DataFrame) -> Column:
     sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
              if isinstance(f.dataType, T.StringType) else F.lit(8)
@@ -37,10 +32,9 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows totalling ``max_bytes``.
 
-    Reads at most ``max_rows + 1`` rows, so the check itself is bounded.
+    Every task adds up its own rows, so the check moves one row per task.
     """
-    head = df.limit(max_rows + 1)
-    n, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    n, size = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
     return n <= max_rows and (size or 0) <= max_bytes
 
 
