@@ -20,6 +20,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.topk import top_k
 from starmart.plans.star import plays
 from starmart.schemas import SONGPLAYS
+from starmart.sources.json_load import parse_song_files
 
 _PLAYS = "(SELECT * FROM listen_events WHERE artist IS NOT NULL)"
 _DAY = "CAST(make_timestamp((ts // 1000) * 1000000) AS DATE)"
@@ -223,3 +224,15 @@ def double_loaded_plays(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(*shared)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("songplay_id").alias("first_id"))
             .where(F.col("copies") >= 2))
+
+
+def song_files_closing_gaps(events: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """Song files whose loading would match plays that match no catalog record.
+
+    Blank files and files that a strict load would reject are left out.
+    """
+    missed = (_with_matches(_pair_counts(events), catalog).where(F.col("matches") == 0)
+              .select("song", "artist", F.col("plays").cast("bigint").alias("plays_gained")))
+    readable = parse_song_files(files).where(F.col("_reason").isNull())
+    return (readable.join(missed, (F.col("title") == F.col("song")) & (F.col("artist_name") == F.col("artist")))
+            .select("file_path", "song_id", "title", "artist_name", "plays_gained"))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.plans import activity, approximate, models, session_graph
+from starmart.plans import activity, approximate, audience, catalog_changes, models, session_graph
 from starmart.plans import catalog_quality as cq
-from starmart.plans import constraints, refresh, star, star_reports, warehouse
+from starmart.plans import constraints, refresh, star, star_reports, stored_star, warehouse
 from starmart.plans import listening as ls
 from starmart.session import fresh_location
 from starmart.sources import json_load
@@ -231,6 +231,54 @@ def approx_top_songs(spark, folder):
     return approximate.approx_top_songs(_ev(spark, folder))
 
 
+# profiles, charts and session lengths --------------------------------------------
+
+def user_profile_history(spark, folder):
+    return audience.user_profile_history(_ev(spark, folder))
+
+
+def weekly_song_chart(spark, folder):
+    return audience.weekly_song_chart(_ev(spark, folder))
+
+
+def session_length_distribution(spark, folder):
+    return audience.session_length_distribution(_ev(spark, folder))
+
+
+def artist_plays_per_level(spark, folder):
+    return audience.artist_plays_per_level(_ev(spark, folder))
+
+
+# stored star tables and catalog changes -------------------------------------------
+
+def _stored_star(spark, folder):
+    return [read_table(spark, folder, t) for t in ("play_history", "star_songs", "star_artists", "star_users")]
+
+
+def stored_star_reports(spark, folder):
+    return stored_star.stored_star_reports(*_stored_star(spark, folder))
+
+
+def validate_star_tables(spark, folder):
+    return stored_star.validate_star_tables(*_stored_star(spark, folder))
+
+
+def apply_catalog_changes(spark, folder):
+    """The staged catalog with all changes applied, written to a new database."""
+    db = warehouse.new_database(spark, "apply_catalog_changes")
+    return catalog_changes.apply_catalog_changes(
+        _cat(spark, folder), read_table(spark, folder, "catalog_changes"), db)
+
+
+def catalog_location_cleanup(spark, folder):
+    return catalog_changes.catalog_location_cleanup(
+        _cat(spark, folder), read_table(spark, folder, "catalog_changes"))
+
+
+def song_files_closing_gaps(spark, folder):
+    return cq.song_files_closing_gaps(_ev(spark, folder), _cat(spark, folder), _song_files(spark, folder))
+
+
 # models -----------------------------------------------------------------------
 
 def predict_churn(spark, folder):
@@ -385,6 +433,14 @@ REFERENCE_SQL = {
     "stream_song_play_counts": STREAM_SONG_PLAY_COUNTS_SQL,
     "stream_hourly_plays": STREAM_HOURLY_PLAYS_SQL,
     "stream_user_sessions": activity.GAP_SESSIONS_SQL,
+    "user_profile_history": audience.USER_PROFILE_HISTORY_SQL,
+    "weekly_song_chart": audience.WEEKLY_SONG_CHART_SQL,
+    "session_length_distribution": audience.SESSION_LENGTH_DISTRIBUTION_SQL,
+    "artist_plays_per_level": audience.ARTIST_PLAYS_PER_LEVEL_SQL,
+    "stored_star_reports": stored_star.STORED_STAR_REPORTS_SQL,
+    "validate_star_tables": stored_star.VALIDATE_STAR_TABLES_SQL,
+    "apply_catalog_changes": catalog_changes.APPLY_CATALOG_CHANGES_SQL,
+    "catalog_location_cleanup": catalog_changes.CATALOG_LOCATION_CLEANUP_SQL,
 }
 
 
@@ -448,6 +504,13 @@ def full_refresh(spark, folder):
                                 paths, db)
 
 
+def raw_files_to_reports(spark, folder):
+    """Raw files to stored tables, with quarantines, and both standard reports."""
+    db = warehouse.new_database(spark, "raw_files_to_reports")
+    return refresh.raw_files_to_reports(spark, _song_files(spark, folder), _log_lines(spark, folder),
+                                        read_table(spark, folder, "paths_file"), db)
+
+
 def refresh_from_staging(spark, folder):
     """Staged catalog and events to star tables in a new database; row counts."""
     db = warehouse.new_database(spark, "refresh_from_staging")
