@@ -9,10 +9,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["listen_events", "song_catalog", "song_files", "log_lines", "log_paths",
 TABLES = ["listen_events", "song_catalog", "song_files", "log_lines", "log_paths", "play_history",
           "star_users", "star_songs", "star_artists", "catalog_changes"]
 
+
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
