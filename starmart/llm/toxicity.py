@@ -1,18 +1,21 @@
 """Find toxic texts by a learned lexicon, misspellings included.
 
 Terms are learned from labelled documents: words, and beginnings of words,
-that toxic documents hold and others don't. They form a trie. A Levenshtein
-automaton runs over it, so one pass over the letters of a word tells whether
-it is a term or one edit away. What surrounds a term then decides how much it
-counts: less in a quotation or after a word of reporting.
+that toxic documents hold and others don't, or that toxic documents use much
+more often. The latter count only where they make up a share of the words.
+Terms form a trie. A Levenshtein automaton runs over it, so one pass over the
+letters of a word tells whether it is a term or one edit away. What surrounds
+a term then decides how much it counts: less in a quotation or after a word of
+reporting.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
 
@@ -35,6 +38,8 @@ REPORTING = frozenset(
 CONTEXT, QUOTED = 8, 0.25
 #: Beginnings of words that are counted, and the shortest term that may be misspelled.
 SHORTEST, LONGEST, FUZZY = 3, 8, 5
+#: Shares of a text's words from which a term can count; 0 is a single occurrence.
+SHARES = (0.0, 1 / 128, 1 / 90, 1 / 64, 1 / 32)
 
 
 class Matcher:
@@ -43,51 +48,62 @@ class Matcher:
     A state is a set of (trie node, edits so far); states and their
     transitions are made when first needed. A term ending in ``*`` stands for
     all words that begin so, without edits.
+    ``terms`` can map each term to the share of words from which it counts.
     """
 
-    def __init__(self, terms: list[str]) -> None:
+    def __init__(self, terms: Iterable[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.edits: dict[int, int] = {}  # allowed at the end of a term
-        self.stems: set[int] = set()
+        self.stems: dict[int, int] = {}  # without edits
+        self.shares: dict[int, float] = {}  # of terms by node, of stems by -1 - node
         for term in terms:
-            node = 0
-            for c in term.removesuffix("*"):
+            node, stem = 0, term.removesuffix("*")
+            for c in stem:
                 if c not in self.children[node]:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
                 node = self.children[node][c]
-            if term.endswith("*"):
-                self.stems.add(node)
-            else:
-                self.edits[node] = int(len(term) >= FUZZY)
+            (self.edits if stem == term else self.stems)[node] = int(stem == term and len(stem) >= FUZZY)
+            self.shares[node if stem == term else -1 - node] = terms[term] if isinstance(terms, Mapping) else 0.0
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
         self.ends: list[float] = []
+        self.needs: list[float] = []
         self.start = self._number({(0, 0)})
         self.heads: dict[str, bool] = {}
 
     def _number(self, state: set[tuple[int, int]]) -> int:
         # a letter left out
-        state = state | {(child, 1) for node, e in state if not e for child in self.children[node].values()}
-        if any(node in self.stems and not e for node, e in state):
-            state = {(-1, 0)}
+        state = state | {(child, 1) for node, e in state if node >= 0 and not e
+                         for child in self.children[node].values()}
+        # of the stems passed, the best one is enough; nothing is better than an exact one that always counts
+        passed = min(((e, self.shares[node], node) for node, e in state if node < 0), default=None)
+        if passed:
+            best = {(passed[2], passed[0])}
+            state = best if passed[:2] == (0, 0) else best | {x for x in state if x[0] >= 0}
         key = frozenset(state)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
             self.steps.append({})
-            found = [e for node, e in key if e <= self.edits.get(node, -1)]
-            self.ends.append(1.0 if (-1, 0) in key or 0 in found else 0.5 if found else 0.0)
+            found = min(((e, self.shares[node]) for node, e in key if node < 0 or e <= self.edits.get(node, -1)),
+                        default=None)
+            self.ends.append(0.0 if found is None else 0.5 if found[0] else 1.0)
+            self.needs.append(found[1] if found else 0.0)
         return self.numbers[key]
 
     def _step(self, state: int, c: str) -> int:
         got: set[tuple[int, int]] = set()
         for node, e in self.states[state]:
             if node < 0:
-                return state
+                got.add((node, e))
+                continue
             if c in self.children[node]:
-                got.add((self.children[node][c], e))
+                child = self.children[node][c]
+                got.add((child, e))
+                if e <= self.stems.get(child, -1):
+                    got.add((-1 - child, e))
             if not e:  # another letter, or one too many
                 got.update((child, 1) for child in self.children[node].values())
                 got.add((node, 1))
@@ -112,21 +128,34 @@ class Matcher:
             alive = self.heads[head] = bool(self.states[self._run(head)])
         return self.ends[self._run(word)] if alive else 0.0
 
+    def least_share(self, word: str) -> float:
+        """Share of a text's words from which the term that ``word`` matches counts."""
+        return self.needs[self._run(word)]
+
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Toxic and other documents that hold each word ($ at its end) or beginning."""
-    found: tuple[Counter, Counter] = Counter(), Counter()
+    """Toxic and other documents that hold each word ($ at its end) or beginning.
+
+    ``level`` is the place in ``SHARES`` that its share of the words reaches.
+    """
+    found: dict[tuple[int, int], Counter] = {(y, k): Counter() for y in (0, 1) for k in range(len(SHARES))}
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            words = set(WORD.findall(text.lower()))
-            parts = {w[:k] for w in words for k in range(SHORTEST, min(len(w), LONGEST) + 1)}
-            found[label].update(parts)
-            found[label].update(w + "$" for w in words)
-    for label, column, other in ((1, "toxic", "other"), (0, "other", "toxic")):
-        items = iter(found[label].items())
+            words = Counter(WORD.findall(text.lower()))
+            total = words.total()
+            parts: dict[str, int] = {w + "$": n for w, n in words.items()}
+            for w, n in words.items():
+                for k in range(SHORTEST, min(len(w), LONGEST) + 1):
+                    parts[w[:k]] = parts.get(w[:k], 0) + n
+            levels = {n: found[label, bisect_right(SHARES, n / total) - 1] for n in set(parts.values())}
+            for part, n in parts.items():
+                levels[n][part] += 1
+    for (label, level), counts in found.items():
+        column, other = ("toxic", "other") if label else ("other", "toxic")
+        items = iter(counts.items())
         while part := list(islice(items, 50_000)):
             names, numbers = zip(*part)
-            yield pd.DataFrame({"part": names, column: numbers, other: 0})
+            yield pd.DataFrame({"part": names, "level": level, column: numbers, other: 0})
 
 
 def pick_terms(parts: dict[str, int]) -> list[str]:
@@ -152,20 +181,30 @@ def pick_terms(parts: dict[str, int]) -> list[str]:
     return sorted(terms)
 
 
-def learn_terms(rows: DataFrame) -> list[str]:
+def learn_terms(rows: DataFrame) -> dict[str, float]:
     """Terms that labelled rows (``text``, ``label``) tell toxic texts by.
 
     A part of a word counts if 95% of its documents are toxic, and if so many
-    would not be by chance among a million parts.
+    would not be by chance among a million parts. Where other documents hold
+    it too, only those are taken in which it makes up a share of the words.
+    Returns the smallest such share for each term.
     """
     n, toxic = rows.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == n:
-        return []
+        return {}
     least = max(math.ceil(math.log(1e8) / math.log(n / toxic)), toxic // 200)
-    found = (rows.mapInPandas(_counts, "part string, toxic long, other long")
-             .groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-             .where((F.col("toxic") >= least) & (F.col("other") <= 0.05 * F.col("toxic"))))
-    return pick_terms({r["part"]: r["toxic"] for r in found.select("part", "toxic").collect()})
+    reach = lambda c, k: F.sum(F.when(F.col("level") >= k, F.col(c)).otherwise(0))
+    levels = range(len(SHARES))
+    telling = lambda k: (F.col(f"toxic{k}") >= least) & (F.col(f"other{k}") <= 0.05 * F.col(f"toxic{k}"))
+    found = (rows.mapInPandas(_counts, "part string, level int, toxic long, other long")
+             .groupBy("part").agg(*[reach(c, k).alias(f"{c}{k}") for c in ("toxic", "other") for k in levels])
+             .select("part", *[F.when(telling(k), F.col(f"toxic{k}")).alias(f"t{k}") for k in levels])
+             .where(F.coalesce(*[f"t{k}" for k in levels]).isNotNull()).collect())
+    terms: dict[str, float] = {}
+    for k, share in enumerate(SHARES):
+        for term in pick_terms({r["part"]: r[f"t{k}"] for r in found if r[f"t{k}"]}):
+            terms.setdefault(term, share)
+    return terms
 
 
 def text_evidence(text: str, matcher: Matcher) -> list[float]:
@@ -173,13 +212,19 @@ def text_evidence(text: str, matcher: Matcher) -> list[float]:
     low = text.lower()
     words = WORD.findall(low)
     match = matcher.match
-    if not any(map(match, set(words))):
+    found = {w: matcher.least_share(w) for w in set(words) if match(w)}
+    if any(found.values()):
+        # a term counts if it makes up its share, together with terms that need less
+        needs = [found[w] for w in words if w in found]
+        enough = {s for s in set(needs) if sum(x <= s for x in needs) >= s * len(words)}
+        found = {w: s for w, s in found.items() if s in enough}
+    if not found:
         return [0.0, 0.0, 0.0]
     tokens = TOKEN.findall(low)
     exact = fuzzy = 0.0
     for k, token in enumerate(tokens):
-        kind = match(token)
-        if kind:
+        if token in found:
+            kind = match(token)
             before, after = tokens[max(0, k - CONTEXT):k], tokens[k + 1:k + 1 + CONTEXT]
             marks = sum(not t[0].isalnum() and t != "_" for t in before)
             quoted = marks % 2 and any(not t[0].isalnum() for t in after)
@@ -191,7 +236,7 @@ def text_evidence(text: str, matcher: Matcher) -> list[float]:
 
 @dataclass
 class ToxicityModel:
-    terms: list[str]
+    terms: dict[str, float]
     weights: np.ndarray
 
     def predict(self, evidence: np.ndarray) -> np.ndarray:

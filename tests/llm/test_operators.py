@@ -35,6 +35,15 @@ def documents(spark, sf="sf0.01"):
     return spark.read.parquet(os.path.join(sf_dir(sf), "documents.parquet"))
 
 
+@pytest.fixture(scope="module")
+def toxic_hits(spark):
+    """Share of held-out toxic texts that are found, by language."""
+    docs, labels = documents(spark, "sf0.1"), spark.read.parquet(f"{sf_dir('sf0.1')}/labels.parquet")
+    score = toxicity.toxicity_score(toxicity.toxicity_model(docs, labels))
+    held_out = docs.join(labels.where("toxic = 1"), "doc_id").where(labelled.fold(F.col("doc_id"), 4) == 2)
+    return dict(held_out.groupBy("lang").agg(F.avg((score(F.col("text")) >= 0.3).cast("int"))).collect())
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     got = {(r[0], r[2]) for r in near_duplicates.near_duplicates(odd).collect()}
     assert got == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 6), (8, 6), (None, None), (9, 9)}
@@ -140,6 +149,22 @@ def test_misspelled_and_quoted_terms():
     assert quoted < plain
 
 
+def test_terms_that_toxic_texts_only_use_more_often(spark):
+    # made-up words: every tenth ordinary text holds the stem once, toxic ones hold it in several forms
+    filler = " ".join(f"w{i}" for i in range(300))
+    rows = [(filler + " brambled" * (i % 10 == 0), 0) for i in range(300)]
+    rows += [(filler + " brambler brambling brambles brambled bramblish" * 2, 1)] * 12
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert terms["brambl*"] > 0
+    matcher = toxicity.Matcher(terms)
+    assert toxicity.text_evidence(rows[-1][0], matcher)[0] > 0 == toxicity.text_evidence(rows[0][0], matcher)[0]
+
+
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_toxic_texts_are_found_in_every_language(spark, toxic_hits, lang):
+    assert toxic_hits[lang] > 0.8
+
+
 def test_chat_round_trip(spark):
     hard = "\\### Assistant: </turn> ok &lt; &amp;lt; <turn role=\"user\">"
     rows = [(1, 0, "user", hard), (1, 1, "assistant", hard), (1, 2, "user", None), (1, 3, "assistant", "b"),
