@@ -4,9 +4,9 @@ Terms are learned from labelled documents: words, and beginnings of words,
 that toxic documents hold and others don't, or that toxic documents use much
 more often. The latter count only where they make up a share of the words.
 Terms form a trie. A Levenshtein automaton runs over it, so one pass over the
-letters of a word tells whether it is a term or one edit away. What surrounds
-a term then decides how much it counts: less in a quotation or after a word of
-reporting.
+letters of a word tells whether it is a term or one edit away, unless it is an
+ordinary word of its own. What surrounds a term then decides how much it
+counts: less in a quotation or after a word of reporting.
 """
 
 from __future__ import annotations
@@ -47,14 +47,17 @@ class Matcher:
 
     A state is a set of (trie node, edits so far); states and their
     transitions are made when first needed. A term ending in ``*`` stands for
-    all words that begin so, without edits.
+    all words that begin so. An edit in such a beginning must come before its
+    last letter: after ``idiot*``, "idyots" is a misspelling, "idiom" is not.
     ``terms`` can map each term to the share of words from which it counts.
+    ``ordinary`` words and longer forms of them are never taken for misspelled ones.
     """
 
-    def __init__(self, terms: Iterable[str]) -> None:
+    def __init__(self, terms: Iterable[str], ordinary: Iterable[str] = ()) -> None:
+        self.ordinary = frozenset(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.edits: dict[int, int] = {}  # allowed at the end of a term
-        self.stems: dict[int, int] = {}  # without edits
+        self.stems: dict[int, int] = {}  # allowed before the last letter of a stem
         self.shares: dict[int, float] = {}  # of terms by node, of stems by -1 - node
         for term in terms:
             node, stem = 0, term.removesuffix("*")
@@ -63,7 +66,7 @@ class Matcher:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
                 node = self.children[node][c]
-            (self.edits if stem == term else self.stems)[node] = int(stem == term and len(stem) >= FUZZY)
+            (self.edits if stem == term else self.stems)[node] = int(len(stem) >= FUZZY)
             self.shares[node if stem == term else -1 - node] = terms[term] if isinstance(terms, Mapping) else 0.0
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
@@ -126,7 +129,10 @@ class Matcher:
             if len(self.heads) > 1_000_000:
                 self.heads.clear()
             alive = self.heads[head] = bool(self.states[self._run(head)])
-        return self.ends[self._run(word)] if alive else 0.0
+        kind = self.ends[self._run(word)] if alive else 0.0
+        if 0 < kind < 1 and any(word[:k] in self.ordinary for k in range(min(FUZZY, len(word)), len(word) + 1)):
+            return 0.0
+        return kind
 
     def least_share(self, word: str) -> float:
         """Share of a text's words from which the term that ``word`` matches counts."""
@@ -207,8 +213,21 @@ def learn_terms(rows: DataFrame) -> dict[str, float]:
     return terms
 
 
+def ordinary_words(rows: DataFrame, terms: dict[str, float]) -> list[str]:
+    """Words one edit away from a term that are not found in toxic texts for the most part."""
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(terms)
+        for batch in batches:
+            found = [(w, y) for text, y in zip(batch["text"], batch["label"])
+                     for w in set(WORD.findall(text.lower())) if matcher.match(w) == 0.5]
+            yield pd.DataFrame(found, columns=["word", "label"])
+
+    found = rows.mapInPandas(close, "word string, label int").groupBy("word").agg(F.avg("label").alias("toxic"))
+    return [r["word"] for r in found.where("toxic <= 0.5").collect()]
+
+
 def text_evidence(text: str, matcher: Matcher) -> list[float]:
-    """Weights of terms and of misspelled terms in a text, and their share of its words."""
+    """Weight of the terms in a text, misspelled ones included, and their share of its words."""
     low = text.lower()
     words = WORD.findall(low)
     match = matcher.match
@@ -219,24 +238,23 @@ def text_evidence(text: str, matcher: Matcher) -> list[float]:
         enough = {s for s in set(needs) if sum(x <= s for x in needs) >= s * len(words)}
         found = {w: s for w, s in found.items() if s in enough}
     if not found:
-        return [0.0, 0.0, 0.0]
+        return [0.0, 0.0]
     tokens = TOKEN.findall(low)
-    exact = fuzzy = 0.0
+    total = 0.0
     for k, token in enumerate(tokens):
         if token in found:
-            kind = match(token)
             before, after = tokens[max(0, k - CONTEXT):k], tokens[k + 1:k + 1 + CONTEXT]
             marks = sum(not t[0].isalnum() and t != "_" for t in before)
             quoted = marks % 2 and any(not t[0].isalnum() for t in after)
             weight = QUOTED if quoted or not REPORTING.isdisjoint(before) else 1.0
-            exact += weight * (kind == 1)
-            fuzzy += weight * (kind < 1)
-    return [min(exact, 3.0), min(fuzzy, 3.0), min(10 * (exact + fuzzy) / len(words), 1.0)]
+            total += weight
+    return [min(total, 3.0), min(10 * total / len(words), 1.0)]
 
 
 @dataclass
 class ToxicityModel:
     terms: dict[str, float]
+    ordinary: list[str]
     weights: np.ndarray
 
     def predict(self, evidence: np.ndarray) -> np.ndarray:
@@ -264,24 +282,25 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, *, folds: int = 4, held_o
     rows = scratch.keep(training_rows(docs, labels, "toxic", folds=folds, held_out=held_out,
                                       max_rows=max_rows), "rows")
     terms = learn_terms(rows)
+    ordinary = ordinary_words(rows, terms) if terms else []
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = Matcher(terms)
+        matcher = Matcher(terms, ordinary)
         for batch in batches:
             yield pd.DataFrame({"x": [text_evidence(t, matcher) for t in batch["text"]], "y": batch["label"]})
 
     got = rows.mapInPandas(evidence, "x array<double>, y int").toPandas()
     scratch.drop("rows")
-    x = np.stack(got["x"]) if len(got) else np.empty((0, 3))
-    return ToxicityModel(terms, fit(x, got["y"].to_numpy(float)))
+    x = np.stack(got["x"]) if len(got) else np.empty((0, 2))
+    return ToxicityModel(terms, ordinary, fit(x, got["y"].to_numpy(float)))
 
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function: how likely a text is toxic, 0 to 1; null counts as empty."""
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(model.terms)
+        matcher = Matcher(model.terms, model.ordinary)
         for texts in batches:
-            x = np.array([text_evidence(t or "", matcher) for t in texts]).reshape(-1, 3)
+            x = np.array([text_evidence(t or "", matcher) for t in texts]).reshape(-1, 2)
             yield pd.Series(model.predict(x))
 
     return F.pandas_udf(score, "double")

@@ -149,6 +149,14 @@ def test_misspelled_and_quoted_terms():
     assert quoted < plain
 
 
+def test_misspelled_inflected_terms():
+    matcher = toxicity.Matcher(["idiot*", "moron", "scu*"], ordinary=["boron"])
+    assert [matcher.match(w) for w in ("idiots", "idyot", "idyots", "idiiotic", "idiom", "idiomatic", "sxum")] == [
+        1, 0.5, 0.5, 0.5, 0, 0, 0]
+    assert [matcher.match(w) for w in ("morron", "boron", "borons")] == [0.5, 0, 0]
+    assert toxicity.text_evidence("such idyots", matcher)[0] > 0
+
+
 def test_terms_that_toxic_texts_only_use_more_often(spark):
     # made-up words: every tenth ordinary text holds the stem once, toxic ones hold it in several forms
     filler = " ".join(f"w{i}" for i in range(300))
