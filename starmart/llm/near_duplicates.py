@@ -7,8 +7,8 @@ prefix). The order puts rare shingles first, so most documents have prefixes
 of shingles found nowhere else and take no further part.
 
 * Documents with equal sets are one class, whatever their number.
-* Classes with the same prefix and set size are collapsed into a group, and
-  groups stand for their members while candidates are looked up.
+* Classes with the same prefix and set size form a group. In the first pass,
+  over hubs, one member stands for its group; the exact pass pairs members.
 * Members of a group, and groups that share a prefix shingle, are first
   compared with a few hubs only. Real clusters of near copies merge there, so
   the exact pass that follows only needs the pairs that still lie in
