@@ -260,18 +260,21 @@ def one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
                 **rule: int) -> DataFrame:
     """The rows of ``docs``, all columns, without near duplicates.
 
-    Of linked documents the one with the smallest id stays. Repeated rows of
-    an id leave one row for each text. Rows without an id are kept.
+    Of linked rows the one with the smallest id stays, one without an id only
+    if all lack it. Texts without words link with nothing; if such a row is
+    repeated with its id, one stays.
     """
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **rule)
-    ids = found.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).agg(
-        F.min("component_id").alias("low"), F.max((F.col("component_id") == F.col("doc_id"))).alias("stays"),
-        F.count("*").alias("rows"))
-    gone, repeated = ids.where("not stays").select(id_col), ids.where("stays and rows > 1").select(id_col)
-    small = lambda t: F.broadcast(t) if fits_broadcast(t) else t
-    docs = docs.join(small(gone), id_col, "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return docs
-    again = docs.join(small(repeated), id_col, "left_semi").select(docs.columns)
-    return docs.join(small(repeated), id_col, "left_anti").select(docs.columns).union(
-        again.dropDuplicates([id_col, text_col]))
+    scratch = Scratch(docs.sparkSession, "one-of-each")
+    # rows are known by a number, written so that it is the same in every read
+    kept = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "docs")
+    doc_id, text = F.col("doc")[id_col].cast("long"), F.col("doc")[text_col]
+    found = near_duplicates(kept.select("row", text.alias("text")), id_col="row", text_col="text", **rule)
+    blank = F.when(doc_id.isNotNull() & ~F.coalesce(text, F.lit("")).rlike(r"\S"), F.struct(doc_id, text))
+    rows = (kept.select("row", doc_id.alias("id"), blank.alias("blank"))
+            .join(found.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .withColumn("component", F.when(F.col("blank").isNull(), F.col("component_id"))))
+    stay = rows.groupBy("component", "blank").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row"))
+    gone = scratch.keep(rows.select("row").join(stay, "row", "left_anti"), "gone")
+    gone = F.broadcast(gone) if fits_broadcast(gone) else gone
+    return kept.join(gone, "row", "left_anti").select("doc.*")

@@ -53,6 +53,15 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_of_each_without_ids_or_with_repeated_ones(spark):
+    rows = [(None, LONG), (None, LONG + " end"), (None, "alone"), (1, "One two"), (1, "one TWO"), (None, "one two"),
+            (2, "three four"), (2, "five six"), (3, "five SIX"), (4, ""), (4, ""), (None, ""), (None, "")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r[0], len(r[1]) > 999 or r[1].lower()) for r in kept)
+    assert got == Counter([(None, True), (None, "alone"), (1, "one two"), (2, "three four"), (2, "five six"), (4, ""),
+                           (None, ""), (None, "")])
+
+
 def test_near_duplicates_match_all_pairs(spark):
     docs = documents(spark)
     sets = {r[0]: set(zip(*[(r[1] or "").lower().encode().split()[k:] for k in range(3)]))
