@@ -193,3 +193,23 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return (docs.join(offsets, ["part", "seq"])
             .select("doc_id", (F.col("before") + F.col("inside") + F.col("within")).alias("start"),
                     "n_tokens", "ids_crc32"))
+
+
+def read_tokens(spark: SparkSession, path: str, doc_id: int | None) -> list[np.ndarray]:
+    """Token ids of one document, its end id included; one array for each row with that id.
+
+    Only the segments that hold the document are read whole, and of their
+    document ends only the two around it are decoded.
+    """
+    store = spark.read.schema(SEGMENTS).parquet(path)
+    places = (store.select("part", "seq", F.posexplode("doc_ids").alias("place", "doc_id"))
+              .where(F.col("doc_id").eqNullSafe(F.lit(doc_id).cast("long"))).orderBy("part", "seq", "place"))
+    out, segment, at = [], None, None
+    for part, seq, place, _ in places.toLocalIterator():
+        if at != (part, seq):
+            segment = store.where((F.col("part") == part) & (F.col("seq") == seq)).drop("doc_ids").first()
+            at = part, seq
+        ends = EliasFano(segment.n_docs, segment.low_bits, segment.low, segment.high, segment.samples)
+        start, end = ends.select(place - 1) if place else 0, ends.select(place)
+        out.append(np.frombuffer(segment.ids, f"<u{segment.id_bytes}", end - start, start * segment.id_bytes))
+    return out

@@ -123,6 +123,17 @@ def test_token_store_round_trip(spark, odd, tmp_path):
         start += len(ids)
 
 
+def test_tokens_of_one_document(spark, odd, tmp_path):
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    token_store.write_store(odd, f"{tmp_path}/store", file)
+    read = lambda i: [t.tolist() for t in token_store.read_tokens(spark, f"{tmp_path}/store", i)]
+    coded = lambda text: tokenizer.encode(text, add_special_tokens=False).ids + [0]
+    assert read(4) == [coded(LONG)] and read(2) == [[0]] and read(77) == []
+    assert read(8) == [coded("one two")] * 2 and read(None) == [coded("lost id text")]
+
+
 def test_graph_search_recall_and_odd_vectors(spark):
     x = np.random.default_rng(3).normal(size=(3000, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
