@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    chat, decontaminate, graph_search, labelled, mixing, near_duplicates, quality, secret_scan,
-    sharding, token_store, toxicity)
+    chat, decontaminate, graph_search, labelled, mixing, near_duplicates, packing, quality,
+    secret_scan, sharding, token_store, toxicity)
 from starmart.llm.scratch import Scratch
 from starmart.session import fresh_location
 from starmart.sources.tables import read_table
@@ -30,14 +30,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                     F.sha2(ids, 256).alias("items_sha256"), "o.contaminated", "o.passages"))
 
 
+def _tokenizer_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents and read their places back."""
     path = fresh_location(spark, "tokens")
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_store.write_store(read_table(spark, folder, "documents"), path, tokenizer)
+    token_store.write_store(read_table(spark, folder, "documents"), path, _tokenizer_file(tokenizer_dir))
     return token_store.read_index(spark, path)
 
 
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens and list where each piece lies."""
+    packed = packing.pack(read_table(spark, folder, "documents"), _tokenizer_file(tokenizer_dir))
+    return packing.read_pieces(packed)
+
+
 def chat_digest(turns: DataFrame) -> DataFrame:
     """Format conversations, write the examples, and sum up what they hold when read back."""
     examples = Scratch(turns.sparkSession, "chat").keep(chat.reply_examples(turns), "examples")
