@@ -44,7 +44,7 @@ def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer that remembers up to ``KEPT`` pieces.
+    """A tokenizer that remembers about ``KEPT`` pieces and cuts ``STEP`` bytes of text at a time.
 
     With ``special_as_text``, the strings of special tokens in a text are
     ordinary text; without, they become those tokens, as the library does by
@@ -52,7 +52,8 @@ class Encoder:
     byte-level with the usual split pattern encodes whole texts.
     """
 
-    KEPT = 1_000_000
+    KEPT = 600_000
+    STEP = 4 << 20
 
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -87,8 +88,13 @@ class Encoder:
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of every text; a null one is empty."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        if not self.by_piece or not len(texts):
+        if not self.by_piece:
             return self._whole(texts.to_pylist())
+        step = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // self.STEP
+        edges = [*np.flatnonzero(np.diff(step, prepend=-1)).tolist(), len(texts)]
+        return [ids for a, b in zip(edges, edges[1:]) for ids in self._by_piece(texts.slice(a, b - a))]
+
+    def _by_piece(self, texts: pa.StringArray) -> list[np.ndarray]:
         _, offsets, raw = texts.buffers()
         at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
         if at[0] == at[-1]:

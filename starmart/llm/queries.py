@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    chat, decontaminate, graph_search, labelled, mixing, near_duplicates, packing, quality,
-    secret_scan, sharding, token_store, toxicity)
+    chat, decontaminate, filter_audit, graph_search, labelled, mixing, near_duplicates, packing,
+    quality, secret_scan, sharding, token_store, toxicity)
 from starmart.llm.scratch import Scratch
 from starmart.session import fresh_location
 from starmart.sources.tables import read_table
@@ -121,3 +121,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = toxicity.toxicity_model(docs, read_table(spark, folder, "labels"))
     return _scored(docs, toxicity.toxicity_score(model), 4, 2)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, by language and by the order in which they run."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
