@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    chat, decontaminate, filter_audit, graph_search, labelled, mixing, near_duplicates, packing,
+    chat, clustering, decontaminate, filter_audit, graph_search, labelled, mixing, near_duplicates, packing,
     quality, secret_scan, sharding, token_store, toxicity)
 from starmart.llm.scratch import Scratch
 from starmart.session import fresh_location
@@ -126,3 +126,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove, by language and by the order in which they run."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings."""
+    return clustering.cluster(read_table(spark, folder, "embeddings"), vector_col="embedding")
