@@ -9,10 +9,8 @@ bits a document more than the logarithm of its mean length, instead of a
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from starmart.llm.encoding import encoder_of
 
 SEGMENT_TOKENS = 1 << 20
 SEGMENTS = ("part int, seq int, n_docs long, n_tokens long, id_bytes int, ids binary, "
@@ -73,46 +72,6 @@ class EliasFano:
         return ((ones - np.arange(self.n)) << self.low_bits) + self._lower(0, self.n)
 
 
-class Encoder:
-    """A tokenizer whose results are kept for repeated words.
-
-    Byte-level tokenizers never join text across a space that stands between
-    two other characters. Texts are cut there, and only pieces not met before
-    are encoded. Strings of special tokens count as ordinary text.
-    """
-
-    KEPT = 1_000_000
-    _ODD = re.compile(r" \s|\s ")
-    _CUT = re.compile(r"(?<=\S) (?=\S)")
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text``, little-endian, ``id_bytes`` each."""
-        odd = text[:1].isspace() or text[-1:].isspace() or self._ODD.search(text)
-        first, *rest = self._CUT.split(text) if odd else text.split(" ")
-        known, kind = self.known, f"<u{self.id_bytes}"
-        new = [p for p in set(rest) if p not in known]
-        if len(known) > self.KEPT:
-            known.clear()
-            new = list(set(rest))
-        coded = self.tokenizer.encode_batch_fast([first, *[" " + p for p in new]],
-                                                 add_special_tokens=False)
-        head, *ids = [np.array(e.ids, kind).tobytes() for e in coded]
-        known.update(zip(new, ids))
-        return b"".join([head, *map(known.__getitem__, rest)])
-
-
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
-    """The encoder of this worker process: later tasks find the words of earlier ones."""
-    return Encoder(definition)
-
-
 def _segment(part: int, seq: int, width: int, doc_ids: list, coded: list[bytes]) -> pa.RecordBatch:
     ends = np.cumsum([len(c) // width for c in coded])
     ef = EliasFano.of(ends)
@@ -125,33 +84,34 @@ def _segment(part: int, seq: int, width: int, doc_ids: list, coded: list[bytes])
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 0,
-                id_col: str = "doc_id", text_col: str = "text") -> None:
+                special_as_text: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text and write the ids in ascending order of document ids.
 
     ``end_id`` follows each document. A null text is empty. Rows without an
     id come first; rows with the same id stay apart, in any order. Other
-    columns are not stored. ``tokenizer_file`` is read on the driver.
+    columns are not stored. ``tokenizer_file`` is read on the driver. Strings
+    of special tokens in a text become those tokens, unless ``special_as_text``.
+    An empty table gives an empty store.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition.value)
-        end = np.array([end_id], f"<u{encoder.id_bytes}").tobytes()
+        encoder = encoder_of(definition.value, special_as_text)
+        width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         part, seq, size = TaskContext.get().partitionId(), 0, 0
         ids: list = []
         coded: list[bytes] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                coded.append((encoder.encode(text) if text else b"") + end)
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                coded.append(found.tobytes() + end)
                 ids.append(doc_id)
                 size += len(coded[-1])
-                if size >= SEGMENT_TOKENS * encoder.id_bytes:
-                    yield _segment(part, seq, encoder.id_bytes, ids, coded)
+                if size >= SEGMENT_TOKENS * width:
+                    yield _segment(part, seq, width, ids, coded)
                     seq, size, ids, coded = seq + 1, 0, [], []
         if ids:
-            yield _segment(part, seq, encoder.id_bytes, ids, coded)
+            yield _segment(part, seq, width, ids, coded)
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
