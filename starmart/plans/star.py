@@ -105,7 +105,7 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     rows. A play without ``userId`` or ``ts`` fails the job, naming the column.
 
     With ``with_ids`` the rows are laid out by ``start_time`` and numbered
-    from ``id_start``; without, the id column is left out, which is what
+    from ``id_start``, which runs the lookup at once; without, the id column is left out, which is what
     reports that only count rows want. The catalog is broadcast when it has
     at most ``max_broadcast_rows`` rows; otherwise plays of hot (song,
     artist) pairs are salted so one task gets about ``rows_per_task`` rows.
@@ -122,10 +122,7 @@ def songplays(events: DataFrame, catalog: DataFrame, *, with_ids: bool = True,
     fact_cols = [c for c in SONGPLAYS.columns if c != "songplay_id"]
     if not with_ids:
         return joined.select(*fact_cols)
-    fact = with_content_key(joined.select(*fact_cols), "songplay_id",
-                            F.date_trunc("HOUR", "start_time"), start=id_start)
-    layout = ["start_time", "songplay_id"]
-    return fact.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    return with_content_key(joined.select(*fact_cols), "songplay_id", start=id_start)
 
 
 _SEC = "make_timestamp((ts // 1000) * 1000000)"

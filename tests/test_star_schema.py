@@ -136,9 +136,8 @@ def test_fact_ids_repeat_across_runs(spark):
 
 def test_fact_fails_on_play_without_user(spark):
     folder = sf_dir("odd")
-    fact = star.songplays(listen_events(spark, folder), song_catalog(spark, folder))
     with pytest.raises(Exception, match="column userId is NULL"):
-        fact.count()
+        star.songplays(listen_events(spark, folder), song_catalog(spark, folder)).count()
     with pytest.raises(Exception, match="column userId is NULL"):
         star_reports.top_played_songs(listen_events(spark, folder),
                                       song_catalog(spark, folder)).collect()

@@ -4,12 +4,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starmart import queries
 from starmart.plans import star, warehouse
 from starmart.plans.refresh import refresh_from_staging
 from starmart.schemas import STAGING_LOGS
-from starmart.sources.json_load import default_paths, parse_log_lines
+from starmart.sources.json_load import convert, default_paths, parse_log_lines
 from starmart.streaming import jobs
 from tests.conftest import sf_dir
 
@@ -21,6 +22,11 @@ from tests.conftest import sf_dir
     ('{"userId":1}] {"userId":2}', "malformed", None),
     ("{'userId':1}", "malformed", None),
     ('{"userId":1.0000000001}', "bad_value", "userId"),
+    ('{"userId":1e-30}', "bad_value", "userId"),
+    ('{"userId":1.0000000000000000001e0}', "bad_value", "userId"),
+    ('{"userId":"12.5e0"}', "bad_value", "userId"),
+    ('{"userId":1e99999999999}', "bad_value", "userId"),
+    ('{"userId":120e-2}', "bad_value", "userId"),
     ('{"length":"12.5d"}', "bad_value", "length"),
     ('{"length":"0x1p3"}', "bad_value", "length"),
     ('{"length":"NaN"}', "bad_value", "length"),
@@ -31,6 +37,15 @@ def test_only_json_numbers_and_single_objects_load(spark, line, reason, column):
     assert (got["_reason"], got["_column"]) == (reason, column)
 
 
+@pytest.mark.parametrize("text, value", [
+    ("1.2500e2", 125), ("-1200e-2", -12), ("0.0e-5", 0), ("00012e0", 12), ("0.5E1", 5), ("100E-2", 1),
+    ("1.540919166796E12", 1540919166796), ("-9.223372036854775808e18", -2 ** 63), ("9.223372036854775808e18", None),
+    ("1e-1", None), ("7.0", 7), (" 7 ", 7)])
+def test_whole_numbers_with_exponents(spark, text, value):
+    got, ok = convert(F.lit(text), LongType())
+    assert spark.range(1).select(got, ok).first() == (value, value is not None)
+
+
 def test_fact_ids_repeat_without_partition_merging(spark):
     folder = sf_dir("sf0.01")
     events = spark.read.parquet(f"{folder}/listen_events.parquet")
