@@ -38,6 +38,11 @@ def changed_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
             .union(last.where("last.operation = 'put'").select("last.*").select(columns)))
 
 
+def rejected_changes(changes: DataFrame) -> DataFrame:
+    """Changes that can't be applied: without a song id, or with an unknown operation."""
+    return changes.where(f"not {_VALID}")
+
+
 def apply_catalog_changes(catalog: DataFrame, changes: DataFrame, database: str) -> DataFrame:
     """Store the changed catalog as ``staging_songs`` and return it.
 
@@ -45,7 +50,7 @@ def apply_catalog_changes(catalog: DataFrame, changes: DataFrame, database: str)
     ``rejected_catalog_changes``. The table is switched once it is complete,
     so a failed job leaves the old catalog in place.
     """
-    write_frame(changes.where(f"not {_VALID}"), database, "rejected_catalog_changes")
+    write_frame(rejected_changes(changes), database, "rejected_catalog_changes")
     return write_table(changed_catalog(catalog, changes), database, STAGING_SONGS)
 
 

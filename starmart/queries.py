@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.plans import activity, approximate, audience, catalog_changes, models, session_graph
+from starmart.plans import activity, approximate, audience, catalog_carry, catalog_changes, models, session_graph
 from starmart.plans import catalog_quality as cq
 from starmart.plans import constraints, refresh, star, star_reports, stored_star, warehouse
 from starmart.plans import listening as ls
@@ -270,6 +270,15 @@ def apply_catalog_changes(spark, folder):
         _cat(spark, folder), read_table(spark, folder, "catalog_changes"), db)
 
 
+def catalog_changes_to_songplays(spark, folder):
+    """Fact rows that change when catalog changes reach stored star tables, in a new database."""
+    db = warehouse.new_database(spark, "catalog_changes_to_songplays")
+    catalog, events = _cat(spark, folder), _ev(spark, folder)
+    refresh.refresh_from_staging(spark, catalog, events, db)
+    return catalog_carry.carry_catalog_changes(
+        spark, events, catalog, read_table(spark, folder, "catalog_changes"), db)
+
+
 def catalog_location_cleanup(spark, folder):
     return catalog_changes.catalog_location_cleanup(
         _cat(spark, folder), read_table(spark, folder, "catalog_changes"))
@@ -441,6 +450,7 @@ REFERENCE_SQL = {
     "validate_star_tables": stored_star.VALIDATE_STAR_TABLES_SQL,
     "apply_catalog_changes": catalog_changes.APPLY_CATALOG_CHANGES_SQL,
     "catalog_location_cleanup": catalog_changes.CATALOG_LOCATION_CLEANUP_SQL,
+    "catalog_changes_to_songplays": catalog_carry.CATALOG_CHANGES_TO_SONGPLAYS_SQL,
 }
 
 
