@@ -4,16 +4,22 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. If all shingles are put in one global order, two linked sets
 share a shingle among their first ``n - ceil(threshold * n) + 1`` ones (the
 prefix). The order puts rare shingles first, so most documents have prefixes
-of shingles found nowhere else and take no further part.
+of shingles found nowhere else and take no further part. How rare a shingle is
+comes from a table of counts over the whole corpus, of a fixed size: shingles
+whose hashes meet in it are counted together, which makes the order no less
+right.
 
 * Documents with equal sets are one class, whatever their number.
-* Classes with the same prefix and set size form a group. In the first pass,
-  over hubs, one member stands for its group; the exact pass pairs members.
+* Classes with the same prefix and set size form a group.
 * Members of a group, and groups that share a prefix shingle, are first
   compared with a few hubs only. Real clusters of near copies merge there, so
   the exact pass that follows only needs the pairs that still lie in
   different components. No link between components is lost, and a cluster
   of n copies never makes n * n pairs.
+* The exact pass pairs groups, not members (of a group whose members are in
+  several components, one part for each). Sizes, and the places of the shared
+  shingle in both prefixes, bound how much two groups can share; pairs below
+  the threshold go. The others are expanded to their members.
 * A pair is only verified if small parity sketches allow it. Each shingle
   flips one bit of a sketch, so two sketches differ in no more bits than the
   sets differ in shingles: the filter never rejects a true link.
@@ -35,11 +41,8 @@ from starmart.llm.components import connected_components
 from starmart.llm.scratch import Scratch
 from starmart.operators.joins import fits_broadcast
 
-#: Frequencies are counted for a share of all shingles (by hash), from which prefixes are
-#: taken: so many times the share of a set that its prefix holds.
-COUNTED = 1.5
-#: Shingles of up to so many documents are equally rare; their order is that of their hashes.
-RARE = 8
+#: Counters of shingle frequencies. Each task sends them in so many slices.
+COUNTERS, SLICES = 1 << 20, 64
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -63,9 +66,37 @@ def prefix_length(n: int, percent: int) -> int:
     return n + (-percent * n) // 100 + 1
 
 
-def counted_limit(percent: int) -> int:
-    """Hashes below it are counted."""
-    return min(int(COUNTED * (100 - percent) / 100 * 2 ** 64), 2 ** 63 - 1)
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)
+
+
+def shingle_ranks(texts: DataFrame, width: int) -> np.ndarray:
+    """For each counter, about four times the logarithm of how many sets hold its shingles."""
+    slices = "slice int, counts binary"
+
+    def row(number: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.tobytes()])],
+                                          ["slice", "counts"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, "<i8")
+        for batch in batches:
+            for text in batch.column(0):
+                total[_counter(shingle_set(text.as_py(), width))] += 1
+        for number, part in enumerate(np.split(total, SLICES) if total.any() else ()):
+            yield row(number, part)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for number, counts in ((n.as_py(), c.as_py()) for b in batches for n, c in zip(*b.columns)):
+            sums[number] = sums.get(number, 0) + np.frombuffer(counts, "<i8")
+        yield from (row(number, counts) for number, counts in sums.items())
+
+    total = np.zeros((SLICES, COUNTERS // SLICES))
+    for number, counts in (texts.mapInArrow(count, slices).repartition(SLICES, "slice")
+                           .mapInArrow(add, slices).collect()):
+        total[number] += np.frombuffer(counts, "<i8")
+    return np.floor(4 * np.log2(np.maximum(total.ravel(), 1))).astype(np.uint8)
 
 
 #: Bits of a parity sketch, in 64-bit columns.
@@ -84,21 +115,21 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
-def _summaries(batches: Iterable[pa.RecordBatch], width: int, percent: int
+def _summaries(batches: Iterable[pa.RecordBatch], width: int, percent: int, ranks: np.ndarray
                ) -> Iterator[pa.RecordBatch]:
-    limit = np.uint64(counted_limit(percent))
     seen: set[int] = set()
     for batch in batches:
         sizes, nodes, counted, listed, sketches = [], [], [], [], []
         for text in batch.column(1):
             s = shingle_set(text.as_py(), width)
             node = xxhash.xxh3_64_intdigest(s.tobytes())
-            low = int(np.searchsorted(s, limit))
-            take = max(low, prefix_length(len(s), percent)) if len(s) else 0
+            take = prefix_length(len(s), percent) if len(s) else 0
             sizes.append(len(s))
             nodes.append(node)
             counted.append(take)
-            listed.append(s[:0] if node in seen else s[:take])
+            # rarest first, then by hash
+            listed.append(s[:0] if node in seen else
+                          s[np.argsort(ranks[_counter(s)], kind="stable")[:take]])
             seen.add(node)
             sketches.append(_sketch(s))
         bits = np.array(sketches, np.int64).reshape(-1, len(PARTS)).T
@@ -125,27 +156,28 @@ def _possible(other: str, percent: int) -> Column:
             & (differ * (100 + percent) <= (n + m) * (100 - percent)))
 
 
-def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
-    """Classes whose prefix holds a shingle of another document.
+def _shares_enough(other: str, percent: int) -> Column:
+    """Whether two sets can link if the first shingle they share is at ``pos`` in each prefix."""
+    n, m = F.col("n"), F.col(f"{other}n")
+    return F.least(n - F.col("pos"), m - F.col(f"{other}pos")) * (100 + percent) >= (n + m) * percent
+
+
+def _prefixes(rows: DataFrame) -> DataFrame:
+    """Classes whose prefix holds a shingle of another class's prefix.
 
     Returns node, doc (one document of the class), n, unique (number of
-    prefix shingles found nowhere else) and prefix (the others).
+    prefix shingles found in no other) and prefix (the others, with places).
     """
-    postings = rows.select("node", F.explode("listed").alias("shingle"))
-    common = postings.groupBy("shingle").count().where("count > 1")
-    # hashes are unsigned; read as signed ones, those from 2^63 up are negative
-    rank = (F.when((F.col("shingle") < 0) | (F.col("shingle") >= counted_limit(percent)), 99)
-            .when(F.col("count") <= RARE, 0).otherwise(F.floor(F.log2("count"))).cast("int"))
-    per_node = (postings.join(common, "shingle")
-                .groupBy("node").agg(F.collect_set(F.struct(
-                    rank.alias("rank"), (F.col("shingle") < 0).alias("upper"), "shingle")).alias("found")))
-    n = F.col("n_shingles")
-    left = n + F.floor(-percent * n / 100) + 1 - F.col("n_listed") + F.size("found")
+    postings = rows.select("node", F.posexplode("listed").alias("pos", "shingle"))
+    common = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low != high").select("shingle"))
+    per_node = postings.join(common, "shingle").groupBy("node").agg(
+        F.array_sort(F.collect_set(F.struct("pos", "shingle"))).alias("prefix"))
     sizes = (rows.where(F.size("listed") > 0).groupBy("node", "n_shingles", "n_listed", *PARTS)
              .agg(F.min("doc_id").alias("doc")))
-    return (per_node.join(sizes, "node").withColumn("left", left.cast("int")).where("left > 0")
-            .select("node", "doc", n.alias("n"), *PARTS, (F.col("n_listed") - F.size("found")).alias("unique"),
-                    F.expr("slice(array_sort(found), 1, left).shingle").alias("prefix")))
+    return per_node.join(sizes, "node").select(
+        "node", "doc", F.col("n_shingles").alias("n"), *PARTS,
+        (F.col("n_listed") - F.size("prefix")).alias("unique"), "prefix")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,7 +194,7 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
     named = F.struct("node", "n", *PARTS)
     firsts = members.where("node = grp")
-    p = firsts.select("node", "n", *PARTS, band, F.explode("prefix").alias("shingle"))
+    p = firsts.select("node", "n", *PARTS, band, F.explode("prefix.shingle").alias("shingle"))
     hubs = p.groupBy("shingle", "band").agg(
         F.min_by(named, "node").alias("h0"), F.min_by(named, F.xxhash64("node")).alias("h1"))
     across = (p.join(hubs, ["shingle", "band"])
@@ -176,19 +208,30 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
             .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, roots: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """All possible pairs of members whose two classes are still in different components."""
-    columns = ["node", "n", *PARTS, "root"]
-    p = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-         .select(*columns, F.explode("prefix").alias("shingle")))
+    columns = ["node", "n", *PARTS, "root", "alone", "pos"]
+    members = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # the members of a group in one component are paired as one unit, named after its first member
+    named = scratch.keep(members.groupBy("grp", "root").agg(
+        F.min("node").alias("unit"), (F.count("*") == 1).alias("alone")), "units")
+    units = members.join(named.select(F.col("unit").alias("node"), "alone"), "node")
+    p = units.select(*columns[:-1], F.inline("prefix"))
     main = (p.groupBy("shingle", "root").count()
             .groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
                                     F.count("*").alias("roots")).where("roots > 1"))
     p = p.join(main.drop("roots"), "shingle")
     x = p.where("root != main").select("shingle", *[F.col(c).alias(f"x_{c}") for c in columns])
-    return (x.join(p, "shingle")
-            .where((F.col("root") == F.col("main")) | (F.col("x_root") < F.col("root")))
-            .where((F.col("x_root") != F.col("root")) & _possible("x_", percent))
+    n, m = F.col("n"), F.col("x_n")
+    near = F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    pairs = (x.join(p, "shingle")
+             .where((F.col("root") == F.col("main")) | (F.col("x_root") < F.col("root")))
+             .where((F.col("x_root") != F.col("root")) & near & _shares_enough("x_", percent)
+                    & (~(F.col("alone") & F.col("x_alone")) | _possible("x_", percent)))
+             .select(F.col("x_node").alias("x_unit"), F.col("node").alias("unit")).distinct())
+    inside = (members.join(named.drop("alone"), ["grp", "root"]).select("unit", "node", "n", *PARTS))
+    others = inside.select(*[F.col(c).alias(f"x_{c}") for c in inside.columns])
+    return (pairs.join(inside, "unit").join(others, "x_unit").where(_possible("x_", percent))
             .select(F.col("x_node").alias("a"), F.col("node").alias("b")).distinct())
 
 
@@ -215,11 +258,12 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    ranks = spark.sparkContext.broadcast(shingle_ranks(docs.select("text"), width))
     rows = scratch.keep(docs.mapInArrow(
-        lambda it: _summaries(it, width, percent),
+        lambda it: _summaries(it, width, percent, ranks.value),
         "doc_id long, n_shingles long, node long, n_listed long, listed array<long>, "
         + ", ".join(f"{p} long" for p in PARTS)), "rows")
-    found = scratch.keep(_prefixes(rows, percent), "prefixes")
+    found = scratch.keep(_prefixes(rows), "prefixes")
     own = F.when(F.col("unique") > 0, F.col("node"))
     found = found.withColumn("alike", F.xxhash64("n", "prefix", own))
     firsts = found.groupBy("alike").agg(F.min("node").alias("grp"), F.count("*").alias("size")).where("size > 1")
@@ -237,7 +281,7 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
 
     first = links(_hub_pairs(members, percent), "first")
     roots = connected_components(first, scratch, "first-roots")
-    more = links(_open_pairs(members, roots, percent), "more")
+    more = links(_open_pairs(members, roots, scratch, percent), "more")
     if more.isEmpty():
         final = roots
     else:
