@@ -82,13 +82,14 @@ def _shard(number: int, doc_ids: pa.Array, parts: pa.Array, texts: pa.StringArra
         [f.split()[0] for f in SHARDS.split(", ")])
 
 
-def term_matrix(docs: DataFrame, scratch: Scratch, marks: str) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of ``doc_id``, ``part`` and ``text``, and its dictionary.
-
-    A row of the matrix is a shard: ``docs`` (facts of each text), ``row_ends``,
-    ``terms`` and ``counts`` (its compressed sparse rows) and ``columns`` (the
-    column of the whole matrix for each term). The dictionary has ``word`` and
-    ``column``, from 0 without gaps.
+def term_matrix(docs: DataFrame, scratch: Scratch, marks: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The document-term matrix of ``doc_id``, ``part`` and ``text``, in three written tables.
+
+    A row of the first is a shard: ``docs`` (facts of each text), ``row_ends``,
+    ``terms`` and ``counts`` (its compressed sparse rows). The second gives,
+    for each shard, the ``columns`` of its terms in the whole matrix, so
+    entries need not be moved to number them. The third is the dictionary,
+    ``word`` and ``column``, from 0 without gaps.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -112,23 +113,18 @@ def term_matrix(docs: DataFrame, scratch: Scratch, marks: str) -> tuple[DataFram
     columns = (shards.select("shard", F.posexplode("words").alias("term", "word")).join(dictionary, "word")
                .groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("term", "column"))).alias("named"))
                .select("shard", F.col("named.column").alias("columns")))
-    matrix = shards.drop("words").join(columns, "shard", "left")
-    return matrix, dictionary
+    return shards.drop("words"), scratch.keep(columns, "columns"), dictionary
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Facts of each document with its row sum and number of entries."""
     for batch in batches:
         for k in range(len(batch)):
-            docs, ends, terms, counts, columns = [batch.column(c)[k].values for c in
-                                                  ("docs", "row_ends", "terms", "counts", "columns")]
+            docs, ends, counts = [batch.column(c)[k].values for c in ("docs", "row_ends", "counts")]
             ends = np.concatenate([[0], ends.to_numpy()])
             total = np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
-            # an entry counts once its term has a column
-            entry = (np.zeros(0, bool) if columns is None else
-                     columns.take(terms).is_valid().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
-                [*docs.flatten(), pa.array(np.diff(total[ends])), pa.array(_sums(entry, ends))],
+                [*docs.flatten(), pa.array(np.diff(total[ends])), pa.array(np.diff(ends))],
                 [*[f.split(":")[0] for f in FACTS.split(",")], "n_words", "n_distinct"])
 
 
@@ -169,16 +165,17 @@ def audit_filters(docs: DataFrame, labels: DataFrame, *, min_words: int = 100, d
     smaller. An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "filter-audit")
-    matrix, _ = term_matrix(docs.select(
+    shards, *_ = term_matrix(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(part_col, F.lit("")).alias("part"),
         F.coalesce(text_col, F.lit("")).alias("text")), scratch, marks)
     fields = [f.replace(":", " ") for f in FACTS.split(",")]
-    rows = scratch.keep(matrix.mapInArrow(_rows, ", ".join([*fields, "n_words long", "n_distinct long"])), "rows")
+    rows = scratch.keep(shards.select("docs", "row_ends", "counts").mapInArrow(
+        _rows, ", ".join([*fields, "n_words long", "n_distinct long"])), "rows")
 
     firsts = (rows.groupBy(F.col("digest").alias("same")).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    marked = labels.groupBy(F.col("doc_id").alias("labelled")).agg(
-        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    marked = labels.groupBy(F.col("doc_id").alias("labelled")).agg(*[
+        F.max((F.col(c) == 1).cast("int")).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))])
     failed = [F.col("n_words") < min_words, F.col("n_distinct") * 100 < F.col("n_words") * distinct_percent,
               F.col("capitals") * 100 > F.col("chars") * capital_percent, F.col("marked"),
               F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))]

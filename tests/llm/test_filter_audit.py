@@ -73,11 +73,11 @@ def test_matrix_counts_every_word_in_its_column(spark, monkeypatch):
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", 50)
     texts = {k: " ".join(f"w{j % 7}" for j in range(k)) for k in range(30)}
     docs = spark.createDataFrame([(k, "", t) for k, t in texts.items()], "doc_id long, part string, text string")
-    matrix, dictionary = filter_audit.term_matrix(docs, Scratch(spark, "test"), "#")
+    shards, columns, dictionary = filter_audit.term_matrix(docs, Scratch(spark, "test"), "#")
     words = {r.column: r.word for r in dictionary.collect()}
     assert sorted(words) == list(range(7))
     got = {}
-    for s in matrix.collect():
+    for s in shards.join(columns, "shard", "left").collect():
         for doc, a, b in zip(s.docs, [0, *s.row_ends], s.row_ends):
             got[doc.doc_id] = {words[s.columns[t]]: c for t, c in zip(s.terms[a:b], s.counts[a:b])}
     assert got == {k: dict(Counter(t.split())) for k, t in texts.items()}
