@@ -66,9 +66,10 @@ def chat_digest(turns: DataFrame) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to 40 shuffled shards and list where each one lies."""
     path, seed, n = fresh_location(spark, "shards"), 7, 40
-    sharding.write_shards(read_table(spark, folder, "documents"), path, n, seed=seed)
+    docs = read_table(spark, folder, "documents")
+    sharding.write_shards(docs, path, n, seed=seed)
     text = F.coalesce("row.text", F.lit(""))
-    return sharding.read_shards(spark, path).select(
+    return sharding.read_shards(spark, path, docs.schema).select(
         "row.doc_id", sharding.text_size(F.col("row.text")).alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("row.doc_id"), n + 1, seed).alias("grown_shard"))

@@ -9,7 +9,7 @@ an interval join finds. Everything is done by DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.scratch import Scratch
@@ -33,30 +33,29 @@ COMPLEMENTS = {"key": ("access", "user"), "user": ("assign", "key"), "endpoint":
 SCOPE = 300
 
 
-def spans(text: Column, pattern: str, kind: int, keep: Column | None = None) -> Column:
-    """Matches as structs of start, kind and end, in code points.
+def matches(text: Column, pattern: str, kind: int, keep: Column | None = None) -> Column:
+    """Matches in order: kind, number, length, characters since the one before, and whether it counts.
 
-    The texts between the matches give their places. ``keep`` is a function
-    of a match that tells whether it counts.
+    ``keep`` is a function of a match that tells whether it counts.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    pairs = F.zip_with(between, found, lambda gap, hit: F.struct(
+        F.length(gap).alias("gap"), F.length(hit).alias("length"),
+        (F.lit(True) if keep is None else keep(hit)).alias("ok")))
+    numbered = F.transform(pairs, lambda p, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("nth"), p["gap"].alias("gap"), p["length"].alias("length"),
+        p["ok"].alias("ok")))
+    none = F.expr("cast(array() as array<struct<kind:int,nth:int,gap:int,length:int,ok:boolean>>)")
+    return F.when(F.regexp_like(text, F.lit(pattern)), numbered).otherwise(none)
 
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc.getField("at") + F.length(pair.getField("gap"))
-        end = start + F.length(pair.getField("hit"))
-        ok = F.lit(True) if keep is None else keep(pair.getField("hit"))
-        one = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"),
-                        F.when(ok, F.concat(acc.getField("out"), F.array(one)))
-                        .otherwise(acc.getField("out")).alias("out"))
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
-                       lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step,
-                         lambda acc: acc.getField("out"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+def _places(found: DataFrame) -> DataFrame:
+    """Start and end of every match that counts, by adding up what lies before it."""
+    before = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    return (found.select("row", F.inline("found"))
+            .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before).cast("int")).where("ok")
+            .select("row", (F.col("end") - F.col("length")).alias("start"), "kind", "end"))
 
 
 def scan_secrets(docs: DataFrame, *, scope: int = SCOPE, id_col: str = "doc_id",
@@ -67,19 +66,18 @@ def scan_secrets(docs: DataFrame, *, scope: int = SCOPE, id_col: str = "doc_id",
     in ``STRONG + WEAK``) and ``end``, in code points, end exclusive, ordered
     by start, then kind. A weak candidate counts when a kind that completes it
     begins or ends within ``scope`` characters of it. A null text is empty.
-    Each row of ``docs`` gives a row; repeated ids do no harm.
+    Each row of ``docs`` gives a row; repeated ids do no harm, and a table
+    without rows gives none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     value = lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 8
     scratch = Scratch(docs.sparkSession, "secrets")
     rows = scratch.keep(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-        F.concat(spans(text, ASSIGN, 0, value), spans(text, ACCESS, 1), spans(text, HEX, 2)).alias("strong"),
-        F.concat(spans(text, KEY, 3), spans(text, USER, 4), spans(text, ENDPOINT, 5)).alias("weak")),
+        F.concat(matches(text, ASSIGN, 0, value), matches(text, ACCESS, 1), matches(text, HEX, 2),
+                 matches(text, KEY, 3), matches(text, USER, 4), matches(text, ENDPOINT, 5)).alias("found")),
         "rows")
-
-    parts = (rows.where(F.size("weak") > 0)
-             .select("row", F.explode(F.concat("strong", "weak")).alias("s")).select("row", "s.*"))
+    parts = scratch.keep(_places(rows), "places")
     names = STRONG + WEAK
     needs = F.create_map(*[x for k, c in COMPLEMENTS.items() for x in (
         F.lit(names.index(k)), F.array(*[F.lit(names.index(i)) for i in c]))])
@@ -91,6 +89,9 @@ def scan_secrets(docs: DataFrame, *, scope: int = SCOPE, id_col: str = "doc_id",
                          F.col("end").alias("to"), cell(F.col("start"), F.col("end")).alias("cell"))
     linked = (seek.join(there, ["row", "need", "cell"])
               .where((F.col("from") <= F.col("end") + scope) & (F.col("to") >= F.col("start") - scope))
-              .groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("linked")))
-    both = F.when(F.col("linked").isNull(), F.col("strong")).otherwise(F.concat("strong", "linked"))
-    return rows.join(linked, "row", "left").select("doc_id", F.array_sort(both).alias("spans"))
+              .select(*parts.columns).distinct())
+    spans = (parts.where(F.col("kind") < len(STRONG)).union(linked)
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    return (rows.select("row", "doc_id").join(spans, "row", "left")
+            .select("doc_id", F.coalesce("spans", none).alias("spans")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from starmart.operators.joins import fits_broadcast
 
@@ -38,19 +39,21 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, *, seed: int = 7,
     """Write all rows and columns of ``docs`` to ``shard=N`` folders in random order.
 
     The id and the number of shards decide a row's shard; rows without an id
-    share one. A shard may have several buckets, to which rows go by their
-    position in the input, so many rows of one id don't meet in one task.
-    Texts may be null or empty. The columns lie in a struct, ``row``, so none
-    of their names can clash.
+    share one. A shard has as many buckets as its own bytes need, and rows go to
+    them by their position in the input, so many rows of one id don't meet in
+    one task. Texts may be null or empty. The columns lie in a struct, ``row``,
+    so none of their names can clash. Without rows no file is written, which
+    ``read_shards`` takes for an empty table.
     """
-    total = docs.agg(F.sum(text_size(F.col(text_col)))).first()[0] or 0
-    each = 1 + total // (n_shards * bucket_bytes)
-    place = F.monotonically_increasing_id()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       shard_of(F.col(id_col), n_shards, seed).alias("shard"), place.alias("place"))
-    bucket = F.col("shard") * each + F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(each))
+    shard = shard_of(F.col(id_col), n_shards, seed)
+    used = dict(docs.groupBy(shard.alias("shard")).agg(F.sum(text_size(F.col(text_col)))).collect())
+    parts = [1 + used.get(k, 0) // bucket_bytes for k in range(n_shards)]
+    firsts = [sum(parts[:k]) for k in range(n_shards)]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), shard.alias("shard"),
+                       F.monotonically_increasing_id().alias("place"))
+    bucket = F.lit(firsts)[F.col("shard")] + F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(parts)[F.col("shard")])
     rows = (rows.withColumn("bucket", bucket.cast("int"))
-            .repartitionById(n_shards * each, F.col("bucket")))
+            .repartitionById(sum(parts), F.col("bucket")))
     # sorted before it is shuffled: a task that runs again gives the same order
     full = F.array_sort(F.collect_list(F.struct("place", "row")))
     (rows.groupBy("bucket", "shard").agg(full.alias("rows"))
@@ -59,9 +62,15 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, *, seed: int = 7,
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of written shards: ``shard``, ``slot`` (from 0, without gaps) and ``row``."""
-    rows = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Rows of written shards: ``shard``, ``slot`` (from 0, without gaps) and ``row``.
+
+    ``columns`` is the schema of the table that was written. A table without
+    rows gives none.
+    """
+    stored = (StructType().add("bucket", IntegerType()).add("nth", IntegerType()).add("row", columns)
+              .add("shard", IntegerType()))
+    rows = spark.read.schema(stored).parquet(path)
     sizes = rows.groupBy("shard", "bucket").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
     sizes = sizes.select("bucket", before.alias("before"))

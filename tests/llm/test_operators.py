@@ -210,7 +210,7 @@ def test_chat_round_trip(spark):
 def test_shards_hold_every_row_once(spark, odd, tmp_path):
     docs = odd.union(spark.range(500).select("id", F.lit("t"), F.lit("s"), F.lit("r"), F.lit(1)))
     sharding.write_shards(docs, f"{tmp_path}/s", 7, bucket_bytes=2000)
-    got = sharding.read_shards(spark, f"{tmp_path}/s")
+    got = sharding.read_shards(spark, f"{tmp_path}/s", docs.schema)
     flat = got.select("row.*")
     assert flat.columns == docs.columns
     assert Counter(map(tuple, flat.collect())) == Counter(map(tuple, docs.collect()))
@@ -220,6 +220,29 @@ def test_shards_hold_every_row_once(spark, odd, tmp_path):
     assert all(a == b or b == 7 for a, b in moved) and 150 < sum(a != b for a, b in moved) < 350
 
 
+def test_shards_of_an_empty_table(spark, odd, tmp_path):
+    sharding.write_shards(odd.limit(0), f"{tmp_path}/s", 7)
+    got = sharding.read_shards(spark, f"{tmp_path}/s", odd.schema)
+    assert got.count() == 0 and got.select("row.*").columns == odd.columns
+
+
+def test_rows_without_ids_fit_the_buckets(spark, tmp_path):
+    docs = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"),
+                                    F.lit("x" * 84).alias("text"))
+    sharding.write_shards(docs, f"{tmp_path}/s", 8, bucket_bytes=20_000)
+    buckets = spark.read.parquet(f"{tmp_path}/s").groupBy("bucket").count().toPandas()["count"]
+    assert buckets.sum() == 4000 and buckets.max() * 100 < 1.5 * 20_000
+
+
+def test_secrets_in_one_text_take_linear_time(spark):
+    # made-up credentials, 30,000 in one text
+    one = "token=abcdefgh12 "
+    docs = spark.createDataFrame([(1, one * 30_000), (2, None)], "doc_id int, text string")
+    got = {r[0]: r[1] for r in secret_scan.scan_secrets(docs).collect()}
+    assert [(s.start, s.end) for s in got[1]] == [(len(one) * k, len(one) * k + 16) for k in range(30_000)]
+    assert got[2] == [] and secret_scan.scan_secrets(docs.limit(0)).count() == 0
+
+
 def test_secret_spans_match_regular_expressions(spark):
     key = "Ab1" * 13 + "Z"
     texts = [None, "", "password:token:abcdefghijk é secret = 'abcd1234'", f"AKIA{'B' * 16} then {key}", key,
