@@ -40,7 +40,7 @@ def shuffled_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Write 40 shuffled shards and return their rows with ``shard`` and ``slot``."""
     path = fresh_location(spark, "corpus")
     sharding.write_shards(docs, path, 40)
-    return sharding.read_shards(spark, path).select("row.*", "shard", "slot")
+    return sharding.read_shards(spark, path, docs.schema).select("row.*", "shard", "slot")
 
 
 STAGES = [
