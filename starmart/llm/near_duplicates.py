@@ -22,7 +22,8 @@ right.
   the threshold go. The others are expanded to their members.
 * A pair is only verified if small parity sketches allow it. Each shingle
   flips one bit of a sketch, so two sketches differ in no more bits than the
-  sets differ in shingles: the filter never rejects a true link.
+  sets differ in shingles: the filter never rejects a true link. Pairs that
+  pass meet a wider sketch, and only then are texts moved to be compared.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -99,13 +100,13 @@ def shingle_ranks(texts: DataFrame, width: int) -> np.ndarray:
     return np.floor(4 * np.log2(np.maximum(total.ravel(), 1))).astype(np.uint8)
 
 
-#: Bits of a parity sketch, in 64-bit columns.
-SKETCH = 256
+#: Bits of a parity sketch, in 64-bit columns, and of the wider one that texts get before they are moved.
+SKETCH, WIDE = 256, 4096
 PARTS = [f"s{k}" for k in range(SKETCH // 64)]
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+def _sketch(shingles: np.ndarray, bits: int = SKETCH) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -140,12 +141,28 @@ def _summaries(batches: Iterable[pa.RecordBatch], width: int, percent: int, rank
             ["doc_id", "n_shingles", "node", "n_listed", "listed", *PARTS])
 
 
-def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t.as_py(), width) for t in batch.column(0)]
         nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), _lists(sets)],
-                                         ["node", "shingles"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nodes.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_sketch(s, WIDE).tolist() for s in sets], pa.list_(pa.int64())), batch.column(0)],
+            ["node", "n", "wide", "text"])
+
+
+def _linking(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of texts that link; pairs of one ``a`` mostly follow each other."""
+    last, left = None, np.empty(0, np.uint64)
+    for batch in batches:
+        links = []
+        for a, text_a, text_b in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"]):
+            if a != last:
+                last, left = a, shingle_set(text_a.as_py(), width)
+            right = shingle_set(text_b.as_py(), width)
+            both = len(np.intersect1d(left, right, assume_unique=True))
+            links.append(both * 100 >= (len(left) + len(right) - both) * percent)
+        yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
 
 def _possible(other: str, percent: int) -> Column:
@@ -180,13 +197,28 @@ def _prefixes(rows: DataFrame) -> DataFrame:
         (F.col("n_listed") - F.size("prefix")).alias("unique"), "prefix")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that really link."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
+def _small(side: DataFrame) -> DataFrame:
+    return F.broadcast(side) if fits_broadcast(side) else side
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose wide sketches let them link."""
+    left, right = (texts.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("wide").alias(f"wide_{s}"))
+                   for s in "ab")
+    differ = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
     return (pairs.join(right, "b").join(left, "a")
-            .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select("a", "b"))
+            .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that really link."""
+    # the texts of b meet the pairs where they lie, if these are few, and move once, to those of a
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(_small(pairs), "b")
+    left = (texts.join(_small(pairs.select(F.col("a").alias("node")).distinct()), "node", "left_semi")
+            .select(F.col("node").alias("a"), F.col("text").alias("text_a")))
+    return (right.join(left, "a").select("a", "b", "text_a", "text_b")
+            .mapInArrow(lambda it: _linking(it, width, percent), "a long, b long"))
 
 
 def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -235,11 +267,18 @@ def _open_pairs(members: DataFrame, roots: DataFrame, scratch: Scratch, percent:
             .select(F.col("x_node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _sets_of(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Full shingle sets of the documents whose ids are ``wanted``."""
-    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    texts = docs.join(side, F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi").select("text")
-    return texts.mapInArrow(lambda it: _sets(it, width), "node long, shingles array<long>")
+def _texts_of(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Texts of the documents whose ids are ``wanted``, with their classes, sizes and wide sketches."""
+    texts = docs.join(_small(wanted), F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi").select("text")
+    return (texts.mapInArrow(lambda it: _sketched(it, width), "node long, n long, wide array<long>, text string")
+            .withColumn("place", F.monotonically_increasing_id()))
+
+
+def _one_each(texts: DataFrame) -> DataFrame:
+    """One text of each class; there are more only if ids repeat."""
+    repeated = (texts.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+                .where("copies > 1").drop("copies"))
+    return texts.join(_small(repeated), "node", "left").where("first is null or first = place").drop("first")
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
@@ -274,9 +313,10 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
         pairs = scratch.keep(pairs, f"{name}-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
         wanted = scratch.keep(members.join(nodes, "node", "left_semi").select("doc"), f"{name}-docs")
-        sets = scratch.keep(_sets_of(wanted, docs, width), f"{name}-sets")
-        linked = scratch.keep(_verified(pairs, sets, percent), name)
-        scratch.drop(f"{name}-pairs", f"{name}-docs", f"{name}-sets")
+        texts = _one_each(scratch.keep(_texts_of(wanted, docs, width), f"{name}-texts"))
+        plausible = scratch.keep(_plausible(pairs, texts, percent), f"{name}-plausible")
+        linked = scratch.keep(_verified(plausible, texts, width, percent), name)
+        scratch.drop(*(f"{name}-{part}" for part in ("pairs", "docs", "texts", "plausible")))
         return linked
 
     first = links(_hub_pairs(members, percent), "first")
