@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.plans import activity, approximate, audience, catalog_carry, catalog_changes, models, session_graph
+from starmart.plans import activity, approximate, audience, business, catalog_carry, catalog_changes, models
 from starmart.plans import catalog_quality as cq
-from starmart.plans import constraints, refresh, star, star_reports, stored_star, warehouse
+from starmart.plans import constraints, refresh, session_graph, star, star_reports, stored_star, warehouse
 from starmart.plans import listening as ls
 from starmart.session import fresh_location
 from starmart.sources import json_load
@@ -237,6 +237,18 @@ def user_profile_history(spark, folder):
     return audience.user_profile_history(_ev(spark, folder))
 
 
+def upgrade_funnel(spark, folder):
+    return business.upgrade_funnel(_ev(spark, folder))
+
+
+def artist_payout_shares(spark, folder):
+    return business.artist_payout_shares(_ev(spark, folder))
+
+
+def peak_concurrent_streams(spark, folder):
+    return business.peak_concurrent_streams(_ev(spark, folder))
+
+
 def weekly_song_chart(spark, folder):
     return audience.weekly_song_chart(_ev(spark, folder))
 
@@ -394,6 +406,9 @@ FROM listen_events WHERE artist IS NOT NULL GROUP BY 1
 # reference SQL (DuckDB, tables registered as views under their names) -------
 
 REFERENCE_SQL = {
+    "upgrade_funnel": business.UPGRADE_FUNNEL_SQL,
+    "artist_payout_shares": business.ARTIST_PAYOUT_SHARES_SQL,
+    "peak_concurrent_streams": business.PEAK_CONCURRENT_STREAMS_SQL,
     "dim_users": star.DIM_USERS_SQL,
     "dim_songs": star.DIM_SONGS_SQL,
     "dim_artists": star.DIM_ARTISTS_SQL,
