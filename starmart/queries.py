@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.plans import activity, approximate, audience, business, catalog_carry, catalog_changes, models
+from starmart.plans import activity, approximate, artists, audience, business, catalog_carry, catalog_changes, models
 from starmart.plans import catalog_quality as cq
-from starmart.plans import constraints, refresh, session_graph, star, star_reports, stored_star, warehouse
+from starmart.plans import constraints, log_audit, refresh, session_graph, star, star_reports, stored_star, warehouse
 from starmart.plans import listening as ls
 from starmart.session import fresh_location
 from starmart.sources import json_load
@@ -249,6 +249,14 @@ def peak_concurrent_streams(spark, folder):
     return business.peak_concurrent_streams(_ev(spark, folder))
 
 
+def unified_artists(spark, folder):
+    return artists.unified_artists(_cat(spark, folder))
+
+
+def similar_artists(spark, folder):
+    return artists.similar_artists(_ev(spark, folder))
+
+
 def weekly_song_chart(spark, folder):
     return audience.weekly_song_chart(_ev(spark, folder))
 
@@ -409,6 +417,8 @@ REFERENCE_SQL = {
     "upgrade_funnel": business.UPGRADE_FUNNEL_SQL,
     "artist_payout_shares": business.ARTIST_PAYOUT_SHARES_SQL,
     "peak_concurrent_streams": business.PEAK_CONCURRENT_STREAMS_SQL,
+    "unified_artists": artists.UNIFIED_ARTISTS_SQL,
+    "similar_artists": artists.SIMILAR_ARTISTS_SQL,
     "dim_users": star.DIM_USERS_SQL,
     "dim_songs": star.DIM_SONGS_SQL,
     "dim_artists": star.DIM_ARTISTS_SQL,
@@ -517,6 +527,18 @@ def late_log_records(spark, folder):
     return json_load.late_log_records(_log_lines(spark, folder), _log_paths(spark, folder))
 
 
+def audit_log_load(spark, folder):
+    return log_audit.audit_log_load(_log_lines(spark, folder), _log_paths(spark, folder), _cat(spark, folder))
+
+
+def erase_cancelled_users(spark, folder):
+    """Logs and tables without cancelled listeners, in a new database; rows removed and kept."""
+    db = warehouse.new_database(spark, "erase_cancelled_users")
+    return log_audit.erase_cancelled_users(
+        spark, _ev(spark, folder), _log_lines(spark, folder), _log_paths(spark, folder),
+        read_table(spark, folder, "play_history"), read_table(spark, folder, "star_users"), db)
+
+
 def check_staging_constraints(spark, folder):
     return constraints.check_staging_constraints(_ev(spark, folder))
 
