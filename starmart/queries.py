@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.plans import activity, approximate, artists, audience, business, catalog_carry, catalog_changes, models
 from starmart.plans import catalog_quality as cq
-from starmart.plans import constraints, log_audit, refresh, session_graph, star, star_reports, stored_star, warehouse
+from starmart.plans import constraints, daily_loads, log_audit, refresh, session_graph, star, star_reports, stored_star, warehouse
 from starmart.plans import listening as ls
 from starmart.session import fresh_location
 from starmart.sources import json_load
@@ -558,6 +558,13 @@ def raw_files_to_reports(spark, folder):
                                         read_table(spark, folder, "paths_file"), db)
 
 
+def daily_loads_to_reports(spark, folder):
+    """Raw log files loaded by their days into a new database; both reports after each day."""
+    db = warehouse.new_database(spark, "daily_loads_to_reports")
+    return daily_loads.daily_loads_to_reports(spark, _song_files(spark, folder), _log_lines(spark, folder),
+                                              _log_paths(spark, folder), db)
+
+
 def refresh_from_staging(spark, folder):
     """Staged catalog and events to star tables in a new database; row counts."""
     db = warehouse.new_database(spark, "refresh_from_staging")
