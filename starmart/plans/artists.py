@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
+from starmart.operators.joins import lookup_join
+from starmart.operators.keys import with_dense_key
+from starmart.operators.overlap import most_alike
 
 UNIFIED_ARTISTS_SQL = """
 WITH RECURSIVE r AS (SELECT DISTINCT artist_id, artist_name FROM song_catalog WHERE artist_id IS NOT NULL),
@@ -51,25 +54,25 @@ QUALIFY position <= 10
 """
 
 
-def similar_artists(events: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
+def similar_artists(events: DataFrame, k: int = 10, min_common: int = 3,
+                    cell_rows: int = 4_000_000) -> DataFrame:
     """The ``k`` artists whose listeners overlap most with each artist's own.
 
     Similarity is the share of common listeners among all listeners of the
     two. Pairs with fewer than ``min_common`` common listeners don't count, so
     artists with fewer listeners than that are left out before pairs are
-    made; every other pair is counted exactly, once, and then read both ways.
+    made; every other pair is counted exactly. Artists are dealt into blocks,
+    so that about ``cell_rows`` pairs of listener and artist make one.
     """
-    heard = events.where("userId is not null and artist is not null").select("userId", "artist").distinct()
-    sizes = heard.groupBy("artist").agg(F.count("*").alias("n")).where(F.col("n") >= min_common)
-    # the artists of a listener carry their sizes, so pairs need no further lookup
-    known = heard.join(sizes, "artist").select("userId", F.struct("artist", "n").alias("a"))
-    common = (known.join(known.withColumnRenamed("a", "b"), "userId").where("a.artist < b.artist")
-              .groupBy("a", "b").agg(F.count("*").alias("common_listeners"))
-              .where(F.col("common_listeners") >= min_common))
-    share = F.col("common_listeners") / (F.col("a.n") + F.col("b.n") - F.col("common_listeners"))
-    ways = F.inline(F.array(*[F.struct(F.col(x).alias("artist"), F.col(y).alias("similar_artist"))
-                              for x, y in (("a.artist", "b.artist"), ("b.artist", "a.artist"))]))
-    order = Window.partitionBy("artist").orderBy(F.desc("similarity"), F.desc("common_listeners"), "similar_artist")
-    return (common.select(ways, "common_listeners", share.alias("similarity"))
-            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-            .select("artist", "position", "similar_artist", "common_listeners", "similarity"))
+    heard = events.where("userId is not null and artist is not null").select("userId", "artist")
+    sizes = heard.distinct().groupBy("artist").agg(F.count("*").alias("n")).where(F.col("n") >= min_common)
+    known = with_dense_key(sizes, "id", ["artist"])  # ids in the order of names, which decides ties
+    blocks = max(8, -(-(known.agg(F.sum("n")).first()[0] or 0) // cell_rows))
+    names = known.select("id", F.col("artist").alias("name"))
+    baskets = (lookup_join(heard, names, ["artist"], ["name"], "inner")
+               .groupBy(F.col("userId").cast("long").alias("member"), (F.col("id") % blocks).alias("block"))
+               .agg(F.collect_set("id").alias("sets")))
+    return (most_alike(baskets, blocks, k, min_common)
+            .join(names.withColumnRenamed("name", "artist"), "id")
+            .join(names.select(F.col("id").alias("other"), F.col("name").alias("similar_artist")), "other")
+            .select("artist", "position", "similar_artist", F.col("common").alias("common_listeners"), "similarity"))
