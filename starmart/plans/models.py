@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions.timeparts import epoch_ms_to_date
 from starmart.operators.joins import lookup_join
 from starmart.operators.keys import with_dense_key
+from starmart.operators.products import largest_products
 from starmart.operators.topk import top_k_per_group
 from starmart.plans import activity, star
 from starmart.session import work_dir
@@ -158,9 +159,8 @@ def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10, rank: in
                     seed: int = 42) -> DataFrame:
     """Top ``k`` catalog songs each listener has not played, by implicit ALS.
 
-    Exact per user: a user who played p songs is asked for k + 2^ceil(log2 p)
-    candidates (users grouped by that power of two), so after removing played
-    songs at least k remain whenever the model knows that many songs.
+    Exact per user: the result is that of scoring every listener against every
+    song, but songs that can't reach a listener's best ten are not tried.
     Listeners without any play matching the catalog get the most played
     songs. Columns: user_id, rank, song_id, score.
     """
@@ -172,20 +172,7 @@ def recommend_songs(events: DataFrame, catalog: DataFrame, k: int = 10, rank: in
     model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True,
                 rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, seed=seed,
                 coldStartStrategy="drop", checkpointInterval=5).fit(ratings)
-    played = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    tiers = played.withColumn("tier", F.ceil(F.log2(F.greatest(F.col("n"), F.lit(1))))
-                              .cast("int"))
-    tier_values = [r["tier"] for r in tiers.select("tier").distinct().collect()]
-    parts = []
-    for t in sorted(tier_values):
-        users = tiers.where(F.col("tier") == t).select("user")
-        recs = model.recommendForUserSubset(users, k + 2 ** t)
-        parts.append(recs.select("user", F.explode("recommendations").alias("r"))
-                     .select("user", "r.item", F.col("r.rating").alias("score")))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    unplayed = candidates.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    unplayed = largest_products(model.userFactors, model.itemFactors, ratings.select("user", "item"), k)
     top = top_k_per_group(unplayed, ["user"], k, [F.desc("score"), F.asc("item")])
     known = (top.join(items, "item")
              .select(F.col("user").alias("user_id"), "rank", "song_id",
