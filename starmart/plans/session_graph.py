@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import pagerank
+from starmart.operators.joins import lookup_join
+from starmart.operators.keys import with_surrogate_key
 from starmart.operators.ordered import HOUR_MS, ts_bucket, with_previous
 from starmart.operators.pairs import top_pairs
+from starmart.session import work_dir
 
 CO_PLAYED_SONG_PAIRS_SQL = """
 WITH s AS (SELECT DISTINCT userId, sessionId, song, artist FROM listen_events
@@ -38,8 +41,8 @@ def co_played_song_pairs(events: DataFrame, n: int = 20) -> DataFrame:
                        F.col("artist_b"), F.col("sessions"))
 
 
-def song_transitions(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """(src_song, src_artist, dst_song, dst_artist, w): consecutive plays.
+def _transitions(plays: DataFrame, song: list[str], bucket_ms: int) -> DataFrame:
+    """(src_*, dst_*, w) of consecutive plays, for songs told apart by the columns ``song``.
 
     Within each (user, session), plays are ordered by ts then itemInSession;
     each play and the next form an edge, self-loops included. Repeated
@@ -47,26 +50,34 @@ def song_transitions(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     self-loops, and the run is one step in the order.
     """
     order = ["ts", "itemInSession"]
-    p = (_session_plays(events)
-         .groupBy("userId", "sessionId", *order, "song", "artist")
-         .agg(F.count(F.lit(1)).alias("_n")))
-    prev = with_previous(p, ["userId", "sessionId"], order + ["song", "artist"],
-                         ["song", "artist"], ts_bucket("ts", bucket_ms))
-    steps = (prev.where(F.col("prev_song").isNotNull())
-             .select(F.col("prev_song").alias("src_song"),
-                     F.col("prev_artist").alias("src_artist"),
-                     F.col("song").alias("dst_song"), F.col("artist").alias("dst_artist"),
-                     F.lit(1).cast("bigint").alias("_w")))
-    loops = (p.where(F.col("_n") > 1)
-             .select(F.col("song").alias("src_song"), F.col("artist").alias("src_artist"),
-                     F.col("song").alias("dst_song"), F.col("artist").alias("dst_artist"),
-                     (F.col("_n") - 1).alias("_w")))
+    p = plays.groupBy("userId", "sessionId", *order, *song).agg(F.count(F.lit(1)).alias("_n"))
+    prev = with_previous(p, ["userId", "sessionId"], order + song, song, ts_bucket("ts", bucket_ms))
+    edge = lambda before: [*[F.col(before + c).alias(f"src_{c}") for c in song],
+                           *[F.col(c).alias(f"dst_{c}") for c in song]]
+    steps = (prev.where(F.col(f"prev_{song[0]}").isNotNull())
+             .select(*edge("prev_"), F.lit(1).cast("bigint").alias("_w")))
+    loops = p.where(F.col("_n") > 1).select(*edge(""), (F.col("_n") - 1).alias("_w"))
     return (steps.unionByName(loops)
-            .groupBy("src_song", "src_artist", "dst_song", "dst_artist")
+            .groupBy(*[f"src_{c}" for c in song], *[f"dst_{c}" for c in song])
             .agg(F.sum("_w").alias("w")))
 
 
+def song_transitions(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """(src_song, src_artist, dst_song, dst_artist, w): consecutive plays of a session."""
+    return _transitions(_session_plays(events), ["song", "artist"], bucket_ms)
+
+
 def song_transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of songs over session transitions; ranks sum to 1."""
-    nodes = _session_plays(events).select("song", "artist").distinct()
-    return pagerank(song_transitions(events), nodes, ["song", "artist"], damping=damping)
+    """PageRank of songs over session transitions; ranks sum to 1.
+
+    Songs are numbered in the order of their names first, so the plays are put
+    in order, and their transitions counted, by numbers instead of texts.
+    """
+    work_dir(events.sparkSession)  # make sure a checkpoint folder is set
+    plays = _session_plays(events)
+    songs = with_surrogate_key(plays.select("song", "artist").distinct(), "id", ["song", "artist"]).checkpoint()
+    numbered = lookup_join(plays.select("userId", "sessionId", "ts", "itemInSession", "song", "artist"),
+                           songs.select("id", F.col("song").alias("_song"), F.col("artist").alias("_artist")),
+                           ["song", "artist"], ["_song", "_artist"], "inner").drop("song", "artist", "_song", "_artist")
+    edges = _transitions(numbered, ["id"], HOUR_MS).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w")
+    return songs.join(pagerank(edges, songs.select("id"), damping=damping), "id").select("song", "artist", "rank")

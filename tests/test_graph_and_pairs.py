@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmart.operators.graph import pagerank
 from starmart.plans import session_graph as sg
 from starmart.sources.tables import listen_events
 from tests.conftest import sf_dir
@@ -68,6 +69,20 @@ def test_rank_on_event_log_matches_brute_force(spark, sf):
         assert got[k] == pytest.approx(v, rel=1e-3)
 
 
+def test_ranks_of_closed_groups_settle_soon(spark):
+    # made-up graph: a loop apart from the rest, and a hub whose neighbours partly lead nowhere
+    edges = [(0, 0, 1)] + [(i, 1, 1) for i in range(2, 10)] + [(1, i, 1) for i in range(2, 13)]
+    n = 13
+    flow = np.zeros((n, n))
+    for a, b, w in edges:
+        flow[b, a] = w
+    out = flow.sum(axis=0)
+    flow = np.where(out > 0, flow / np.where(out > 0, out, 1), 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    got = pagerank(spark.createDataFrame(edges, "src long, dst long, w long"), spark.range(n), max_iterations=27)
+    assert {r.id: r["rank"] for r in got.collect()} == pytest.approx(dict(enumerate(want)), rel=1e-3)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_co_played_pairs_match_sql(spark, sf):
     folder = sf_dir(sf)
