@@ -14,7 +14,7 @@ from starmart.plans.star import catalog_keys
 from starmart.plans.versions import publish
 from starmart.plans.warehouse import qualified
 from starmart.schemas import STAGING_LOGS
-from starmart.sources.json_load import is_blank, parse_log_lines, parse_records
+from starmart.sources.json_load import dealt_out, is_blank, parse_log_lines, parse_records
 
 
 def audit_log_load(lines: DataFrame, paths: list[str], catalog: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def audit_log_load(lines: DataFrame, paths: list[str], catalog: DataFrame) -> Da
     loaded = F.col("_reason").isNull()
     play = loaded & F.col("artist").isNotNull()
     # plays of one song in one file are counted before they meet the catalog
-    counts = (parse_log_lines(lines, paths)
+    counts = (parse_log_lines(dealt_out(lines), paths)
               .groupBy("file_path", loaded.alias("loaded"), play.alias("play"),
                        F.when(play, F.col("song")).alias("song"), F.when(play, F.col("artist")).alias("artist"))
               .agg(F.count("*").alias("n")))

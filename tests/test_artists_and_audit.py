@@ -52,6 +52,15 @@ def test_every_line_of_a_log_is_accounted_for(spark):
         ("a", 1, 0, 0, 1, 0, 1, 1), ("b", 4, 1, 1, 2, 2, 2, 2), ("c", 1, 1, 0, 0, 0, 0, 0), ("d", 4, 0, 2, 2, 1, 1, 0)]
 
 
+def test_account_of_a_log_in_one_part_is_dealt_over_all_cores(spark):
+    # made-up log lines
+    lines = spark.range(0, 400, 1, 1).selectExpr("'f' as file_path", "cast(id as int) as line_no", """concat('{"ts": ', id, '}') as line""")
+    catalog = spark.createDataFrame([], "title string, artist_name string, song_id string, artist_id string")
+    got = log_audit.audit_log_load(lines, log_paths_list(None), catalog)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert [tuple(r) for r in got.collect()] == [("f", 400, 0, 0, 400, 0, 0, 0)]
+
+
 def test_account_agrees_with_the_quarantine(spark):
     from starmart import queries
     folder = sf_dir("sf0.01")
